@@ -58,10 +58,10 @@ def dateadd(part: str, n: int | Column, value: Column) -> Column:
     n_col = n if isinstance(n, Column) else F.lit(n)
     ts = value.cast("timestamp_ntz")
     if part == "year":
-        return F.timestampadd("MONTH", n_col * 12, ts)
+        return F.timestamp_add("MONTH", n_col * 12, ts)
     if part not in ("month", "week", "day", "hour", "minute", "second", "millisecond", "microsecond"):
         raise ValueError(f"dateadd does not support {part!r}")
-    return F.timestampadd(part.upper(), n_col, ts)
+    return F.timestamp_add(part.upper(), n_col, ts)
 
 
 def date_trunc_ntz(part: str, value: Column) -> Column:
