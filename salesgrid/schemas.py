@@ -73,5 +73,8 @@ def snake_case(field_name: str) -> str:
 
 
 def pascal_case(column_name: str) -> str:
-    """Inverse of :func:`snake_case` for the raw columns: ``stage_name`` -> ``StageName``."""
+    """Inverse of :func:`snake_case`: ``stage_name`` -> ``StageName``, ``region__c`` -> ``Region__c``
+    (custom fields keep their ``__c`` suffix)."""
+    if column_name.endswith("__c"):
+        return pascal_case(column_name[:-3]) + "__c"
     return "".join(part[:1].upper() + part[1:] for part in column_name.split("_"))
