@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesgrid.schemas import schema_from_columns
+
 
 def check_unique(model: DataFrame, column: str) -> DataFrame:
     """Non-NULL values held by two or more rows, as ``unique_field``, ``n_records``."""
@@ -147,7 +149,7 @@ def enforce_contract(model: DataFrame, declared_ddl: str, not_null: list[str] =
     name or type mismatch, or when a not-NULL or unique constraint is broken (checked with one
     aggregation per unique column on the executors).
     """
-    declared = StructType.fromDDL(declared_ddl)
+    declared = schema_from_columns(declared_ddl)
     want, have = _type_map(declared), _type_map(model.schema)
     if len(model.columns) != len(declared.fields):
         raise ContractError(f"expected {len(declared.fields)} columns, model has {len(model.columns)}")

@@ -109,3 +109,34 @@ EVOLVE_ACCOUNT_SCHEMA_SQL = (
     f"SELECT {_cols('accounts')}, loaded_at, CAST(NULL AS VARCHAR) AS region__c FROM accounts "
     f"WHERE id NOT IN (SELECT id FROM {_EVOLVE_BATCH} b) "
     f"UNION ALL SELECT {_cols('accounts')}, {LOAD_TIME} AS loaded_at, region__c FROM {_EVOLVE_BATCH} b")
+
+_OPP_ALL = typed_records_sql("Opportunity", "opportunities")
+_OPP_COLS = _cols("opportunities")
+
+APPEND_OPPORTUNITY_EXTRACTS_SQL = (
+    f"SELECT {_OPP_COLS}, loaded_at FROM opportunities "
+    f"UNION ALL SELECT {_OPP_COLS}, {LOAD_TIME} AS loaded_at FROM {_OPP_ALL} b")
+
+DELETE_INSERT_OPPORTUNITY_EXTRACTS_SQL = (
+    f"SELECT {_OPP_COLS}, loaded_at FROM opportunities o "
+    f"WHERE NOT (o.id IN (SELECT id FROM {_OPP_ALL} b WHERE id IS NOT NULL) "
+    f"AND COALESCE(o.created_date >= TIMESTAMP '2024-01-01', FALSE)) "
+    f"UNION ALL SELECT {_OPP_COLS}, {LOAD_TIME} AS loaded_at FROM {_OPP_ALL} b")
+
+_OPP_LATEST = latest_sql(_OPP_ALL)
+_UPDATED = ["stage_name", "amount", "probability", "close_date", "is_closed", "is_won", "last_modified_date"]
+
+MERGE_OPPORTUNITY_EXTRACTS_SQL = (
+    "SELECT " + ", ".join(
+        (f"CASE WHEN b.id IS NOT NULL THEN b.{c} ELSE o.{c} END AS {c}" if c in _UPDATED
+         else f"CASE WHEN o.id IS NOT NULL THEN o.{c} ELSE b.{c} END AS {c}")
+        for c in _OPP_COLS.split(", "))
+    + f", CASE WHEN b.id IS NOT NULL THEN {LOAD_TIME} ELSE o.loaded_at END AS loaded_at "
+    f"FROM opportunities o FULL OUTER JOIN {_OPP_LATEST} b ON o.id = b.id")
+
+_MEMBER_COLS = _cols("campaign_members")
+
+INSERT_OVERWRITE_RECENT_MEMBERS_SQL = (
+    f"SELECT {_MEMBER_COLS}, loaded_at FROM campaign_members "
+    f"WHERE NOT COALESCE(last_modified_date >= TIMESTAMP '2025-05-01 00:00:00', FALSE) "
+    f"UNION ALL SELECT {_MEMBER_COLS}, {LOAD_TIME} AS loaded_at FROM {latest_sql(_MEMBER_ACCEPTED)} b")

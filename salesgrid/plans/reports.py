@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from salesgrid.functions.numeric import pct, round_div
 
 
-def _deal_counts(won=F.col("is_won"), closed=F.col("is_closed")):
+def _deal_counts():
+    won, closed = F.col("is_won"), F.col("is_closed")
     return [F.count(F.lit(1)).alias("total_opportunities"),
             F.count_if(won).alias("won_count"),
             F.count_if(closed & ~won).alias("lost_count"),

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampNTZType)
 
 # Business columns of each raw table, in stored order (loaded_at follows them).
 RAW_COLUMNS: dict[str, str] = {
@@ -57,9 +58,26 @@ OBJECT_TABLES: dict[str, str] = {
 }
 
 
+_SIMPLE_TYPES: dict[str, DataType] = {
+    "string": StringType(), "int": IntegerType(), "bigint": LongType(), "boolean": BooleanType(),
+    "date": DateType(), "timestamp_ntz": TimestampNTZType(),
+}
+_DECIMAL = re.compile(r"decimal\((\d+),\s*(\d+)\)")
+
+
+def schema_from_columns(ddl: str) -> StructType:
+    """A StructType from ``"name type, name type"`` with the column types used here (no session needed)."""
+    fields = []
+    for name, type_name in re.findall(r"(\w+)\s+(decimal\(\d+,\s*\d+\)|\w+)", ddl):
+        m = _DECIMAL.fullmatch(type_name)
+        dtype = DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE_TYPES[type_name]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
+
+
 def raw_schema(table: str, with_loaded_at: bool = True) -> StructType:
     ddl = RAW_COLUMNS[table] + (", loaded_at timestamp_ntz" if with_loaded_at else "")
-    return StructType.fromDDL(ddl)
+    return schema_from_columns(ddl)
 
 
 def raw_column_names(table: str, with_loaded_at: bool = True) -> list[str]:

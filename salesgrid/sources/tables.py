@@ -17,12 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class RawLayer:
-    """Lazy access to the raw tables of one data folder: ``raw.opportunities`` is a DataFrame."""
+    """Lazy access to the raw tables of one data folder: ``raw.opportunities`` is a DataFrame.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``overrides`` replaces some tables, for example with freshly loaded versions."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_TABLES + ("extract_files",):
