@@ -122,18 +122,13 @@ def lead_conversion_by_source(leads: DataFrame) -> DataFrame:
 
 
 def duplicate_campaign_memberships(members: DataFrame) -> DataFrame:
-    """People listed more than once in one campaign. Repeated pairs are found by a count first;
-    member ids are gathered only for those pairs."""
+    """People listed more than once in one campaign (a NULL campaign is its own group), with their
+    member ids. Counts and id lists are built map-side per task and merged after the shuffle."""
     person = F.coalesce(F.col("contact_id"), F.col("lead_id"))
     rows = members.select("id", "campaign_id", person.alias("person_id")).where(F.col("person_id").isNotNull())
-    repeated = (rows.groupBy("campaign_id", "person_id").agg(F.count(F.lit(1)).alias("member_rows"))
-                .where(F.col("member_rows") > 1))
-    ids = (rows.join(repeated.select("campaign_id", "person_id"),
-                     rows["campaign_id"].eqNullSafe(repeated["campaign_id"]) & (rows["person_id"] == repeated["person_id"]),
-                     "left_semi")
-           .groupBy("campaign_id", "person_id").agg(F.sort_array(F.collect_list("id")).alias("member_ids")))
-    return repeated.join(ids, ["campaign_id", "person_id"]).select("campaign_id", "person_id", "member_rows",
-                                                                    "member_ids")
+    return (rows.groupBy("campaign_id", "person_id")
+            .agg(F.count(F.lit(1)).alias("member_rows"), F.sort_array(F.collect_list("id")).alias("member_ids"))
+            .where(F.col("member_rows") > 1))
 
 
 def account_deal_name_list(opportunities: DataFrame, n: int = 5, delimiter: str = ", ") -> DataFrame:
