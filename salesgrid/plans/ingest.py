@@ -214,29 +214,31 @@ def ingest_campaign_member_extracts_job(spark: SparkSession, data_dir: str) -> D
 def load_raw_layer(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Load every extract object into its raw table, each table written and committed on its own.
 
-    Returns per object: files, rejected files, records loaded, ids upserted and table rows.
+    Returns per object: files, rejected files, records loaded, ids upserted and table rows. An
+    object's parsed records are kept for the two passes that read them (counts and the load).
     """
     raw = RawLayer(spark, data_dir)
     store = TableStore.for_source(spark, data_dir, "raw")
     rows = []
     for object_name, table in OBJECT_TABLES.items():
-        files = ex.distinct_files(raw.extract_files, object_name)
         if object_name == "CampaignMember":
             records, verdicts = accepted_member_records(raw.extract_files)
-            store.publish("quarantine/campaign_member_files", verdicts.where(~F.col("accepted")))
-            rejected = verdicts.where(~F.col("accepted")).count()
+            verdicts = verdicts.persist()
+            rejected_files = store.publish("quarantine/campaign_member_files", verdicts.where(~F.col("accepted")))
+            n_files, rejected = verdicts.count(), rejected_files.count()
+            verdicts.unpersist()
         else:
             records = ex.object_records(raw.extract_files, object_name, table)
-            rejected = 0
-        n_files = files.count()
-        stats = records.where(F.col("id").isNotNull()).agg(F.count(F.lit(1)).alias("n"),
-                                                           F.count_distinct("id").alias("ids")).first()
+            n_files, rejected = ex.distinct_files(raw.extract_files, object_name).count(), 0
+        records = records.where(F.col("id").isNotNull()).persist()
+        stats = records.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids")).first()
         if n_files:
             batch = as_table_rows(ex.latest_per_id(records), table, load_time)
             written = store.publish(table, upsert(raw.table(table), batch, "id"))
         else:
             written = raw.table(table)
         rows.append((object_name, n_files, rejected, stats["n"], stats["ids"], written.count()))
+        records.unpersist()
     return spark.createDataFrame(rows, "object_name string, files bigint, files_rejected bigint, "
                                        "records_loaded bigint, ids_upserted bigint, table_rows bigint")
 

@@ -96,18 +96,32 @@ def quality_report(tests: list[tuple[str, DataFrame]]) -> DataFrame:
                          F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
 
 
+def violations_table(tests: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Every test's violating rows in one table: ``test_name`` and the row as JSON text."""
+    parts = [v.select(F.lit(name).alias("test_name"), F.to_json(F.struct(*v.columns)).alias("row_json"))
+             for name, v in tests]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def run_quality_report(spark: SparkSession, data_dir: str, raw: RawLayer | None = None,
-                       frames: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Run every declared test, store the violating rows of failing tests and the verdicts."""
+                       frames: dict[str, DataFrame] | None = None, store: TableStore | None = None) -> DataFrame:
+    """Run every declared test, storing the violating rows of failing tests and the verdicts.
+
+    All violations are written once, partitioned by test (passing tests write nothing); the
+    verdicts are then counted from the written rows, so each test's query runs a single time.
+    """
     raw = raw or RawLayer(spark, data_dir)
     tests = declared_tests(raw, frames)
-    store = TableStore.for_source(spark, data_dir, "quality")
-    verdicts = store.publish("quality_report", quality_report(tests))
-    failing = {r["test_name"] for r in verdicts.where(F.col("status") == "fail").select("test_name").collect()}
-    for name, violations in tests:
-        if name in failing:
-            store.publish(f"failures/{name}", violations)
-    return verdicts
+    store = store or TableStore.for_source(spark, data_dir, "quality")
+    failures = store.publish("failures", violations_table(tests), partition_by=["test_name"])
+    counts = failures.groupBy("test_name").agg(F.count(F.lit(1)).alias("n"))
+    names = spark.createDataFrame([(n, i) for i, (n, _) in enumerate(tests)], "test_name string, _order int")
+    verdicts = names.join(counts, "test_name", "left").select(
+        "test_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures"), "_order")
+    verdicts = verdicts.select(
+        "test_name", "failures",
+        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"), "_order")
+    return store.publish("quality_report", verdicts.orderBy("_order").drop("_order"))
 
 
 def source_freshness(raw: RawLayer, snapshotted_at: dt.datetime = dt.datetime(2025, 7, 1, 2, 0, 0),

@@ -37,10 +37,13 @@ def nightly_refresh(spark: SparkSession, data_dir: str, load_time: dt.datetime |
     counts = []
     for table in OBJECT_TABLES.values():
         counts.append((table, raw.table(table).count()))
+    frames = model_frames(raw)
     for name in MARTS:
         written = marts.publish(name, MART_BUILDERS[name](raw))
+        frames[name] = written
         counts.append((name, written.count()))
-    run_quality_report(spark, data_dir, raw, model_frames(raw))
+    # The declared tests run over the tables as written.
+    run_quality_report(spark, data_dir, raw, frames, TableStore.for_source(spark, data_dir, "nightly_quality"))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
