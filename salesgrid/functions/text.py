@@ -53,6 +53,11 @@ def strict_cast(value: Column, data_type: str) -> Column:
     return value.cast(data_type)
 
 
+def safe_cast(value: Column, data_type: str) -> Column:
+    """The "safe" cast is strict as well: a value that does not convert raises an error."""
+    return strict_cast(value, data_type)
+
+
 def lenient_cast(value: Column, data_type: str) -> Column:
     """Cast that yields NULL for a value that does not convert (only on explicit request)."""
     return value.try_cast(data_type)

@@ -98,6 +98,28 @@ def case_colliding_ids(df: DataFrame, column: str = "id") -> DataFrame:
             .where(F.col("n_ids") > 1))
 
 
+class RowConstraintError(ValueError):
+    """A batch breaks a row constraint; nothing of it may be written."""
+
+
+def enforce_row_constraints(rows: DataFrame, key: str = "id", checks: dict[str, "F.Column"] | None = None) -> DataFrame:
+    """Raise before writing when any row has a NULL key or fails a named check; else return ``rows``.
+
+    All checks are counted in one aggregation on the executors.
+    """
+    conds = {"null key": F.col(key).isNull(), **(checks or {})}
+    counts = rows.agg(*[F.count_if(c).alias(f"c{i}") for i, c in enumerate(conds.values())]).first()
+    broken = {name: counts[f"c{i}"] for i, name in enumerate(conds) if counts[f"c{i}"]}
+    if broken:
+        raise RowConstraintError(", ".join(f"{n}: {k} rows" for n, k in broken.items()))
+    return rows
+
+
+def exactly_one_of(a: str, b: str) -> "F.Column":
+    """Row check that fails when both or neither of two columns are set."""
+    return F.col(a).isNull() == F.col(b).isNull()
+
+
 # ----------------------------------------------------------------------------- verdicts
 
 _OPS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le, "=": operator.eq,
@@ -119,6 +141,23 @@ class TestConfig:
     warn_if: str = "!= 0"
     error_if: str = "!= 0"
     limit: int | None = None
+    where: str | None = None
+
+
+def run_test(model: DataFrame, check, config: TestConfig = TestConfig(), store=None, name: str | None = None):
+    """Apply ``config.where`` to the model, run ``check`` (model -> violations) and judge it.
+
+    With a ``store`` and ``name`` the violating rows are kept when the test fails. Returns the
+    verdict row as a one-row DataFrame.
+    """
+    filtered = model.where(config.where) if config.where else model
+    violations = check(filtered)
+    result = verdict(violations, config)
+    if store is not None and name is not None:
+        result = store.publish(f"{name}_verdict", result)
+        if result.first()["failures"]:
+            store.publish(f"failures/{name}", violations)
+    return result
 
 
 def verdict(violations: DataFrame, config: TestConfig = TestConfig()) -> DataFrame:

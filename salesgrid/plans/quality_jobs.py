@@ -238,15 +238,15 @@ def enforce_fct_opportunities_contract_job(spark: SparkSession, data_dir: str) -
 def contact_account_test_verdict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relationship test on contacts created since 2024, warn above 0 and error above 100 failures."""
     raw = RawLayer(spark, data_dir)
-    recent = raw.contacts.where(F.col("created_date") >= F.lit("2024-01-01").cast("timestamp_ntz"))
-    orphan_contacts = recent.join(raw.accounts.select(F.col("id").alias("_acct")),
-                                  F.col("account_id") == F.col("_acct"), "left_anti").where(F.col("account_id").isNotNull())
-    result = q.verdict(orphan_contacts, q.TestConfig(warn_if="> 0", error_if="> 100"))
+    config = q.TestConfig(warn_if="> 0", error_if="> 100", where="created_date >= timestamp_ntz'2024-01-01 00:00:00'")
+
+    def orphan_contacts(contacts: DataFrame) -> DataFrame:
+        accounts = raw.accounts.select(F.col("id").alias("_acct"))
+        return (contacts.where(F.col("account_id").isNotNull())
+                .join(accounts, F.col("account_id") == F.col("_acct"), "left_anti"))
+
     store = TableStore.for_source(spark, data_dir, "quality")
-    verdict_table = store.publish("contact_account_test_verdict", result)
-    if verdict_table.first()["failures"]:
-        store.publish("failures/contact_account_relationship_since_2024", orphan_contacts)
-    return verdict_table
+    return q.run_test(raw.contacts, orphan_contacts, config, store, "contact_account_relationship_since_2024")
 
 
 def check_case_colliding_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:

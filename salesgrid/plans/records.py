@@ -59,6 +59,11 @@ def account_deal_id_arrays(opportunities: DataFrame, tasks: DataFrame) -> DataFr
                     array_concat_or_empty(F.col("deal_ids"), F.col("_task_ids"), "string").alias("with_tasks"))
 
 
+def register_sql_function(spark: SparkSession, name: str, arguments: str, returns: str, body: str) -> None:
+    """Register a named SQL scalar function for the session, usable from SQL and DataFrames."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({arguments}) RETURNS {returns} RETURN {body}")
+
+
 def register_pct_function(spark: SparkSession) -> None:
     spark.sql(PCT_FUNCTION_SQL)
 

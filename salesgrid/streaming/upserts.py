@@ -113,3 +113,24 @@ def stream_campaign_response_counts(spark: SparkSession, landing_dir: str, store
     return store.read("campaign_response_counts").select(
         "campaign_id", F.col("members").cast("bigint"), F.col("responded").cast("bigint"),
         F.col("contact_members").cast("bigint"), F.col("lead_members").cast("bigint"), "last_member_created")
+
+
+def stream_merge(stream: DataFrame, store: TableStore, table: str, keys: list[str], checkpoint_dir: str,
+                 update_columns: list[str] | None = None) -> DataFrame:
+    """Apply each micro-batch of ``stream`` to a stored table as a merge on ``keys`` (required).
+
+    Each batch is reduced to one row per key (its last row by the stream's order is not defined,
+    so the batch must already hold one row per key) and merged; a replayed batch merges the same
+    rows again and leaves the same table. Runs until the available input is processed.
+    """
+    from salesgrid.operators.incremental import merge
+
+    if not keys:
+        raise ValueError("a micro-batch merge needs a unique key")
+
+    def apply(batch_df: DataFrame, batch_id: int) -> None:
+        store.publish(table, merge(store.read(table), batch_df, keys, update_columns))
+
+    (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
+    return store.read(table)
