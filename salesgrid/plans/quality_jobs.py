@@ -97,31 +97,97 @@ def quality_report(tests: list[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def violations_table(tests: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Every test's violating rows in one table: ``test_name`` and the row as JSON text."""
+    """The given tests' violating rows in one table: ``test_name`` and the row as JSON text."""
     parts = [v.select(F.lit(name).alias("test_name"), F.to_json(F.struct(*v.columns)).alias("row_json"))
              for name, v in tests]
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+def relation_counts(name: str, df: DataFrame, unique_col: str | None, not_null_cols: list[str]) -> DataFrame:
+    """Failure counts of one relation's unique and not-NULL tests in a single grouped pass.
+
+    Rows are grouped by the unique column (partial counts per task first), each group carrying its
+    row count and NULL counts of the other columns; a second, small aggregation turns the groups
+    into verdict counts. Returns (test_name, failures) rows.
+    """
+    if unique_col is None:
+        agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in not_null_cols])
+        unique_expr = []
+    else:
+        others = [c for c in not_null_cols if c != unique_col]
+        groups = df.groupBy(F.col(unique_col).alias("_k")).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_nn_{c}") for c in others])
+        aggs = [F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).alias(f"u_{unique_col}")]
+        if unique_col in not_null_cols:
+            aggs.append(F.sum(F.when(F.col("_k").isNull(), F.col("_n")).otherwise(0)).alias(f"nn_{unique_col}"))
+        aggs += [F.sum(f"_nn_{c}").alias(f"nn_{c}") for c in others]
+        agg = groups.agg(*aggs)
+        unique_expr = [(f"unique.{name}.{unique_col}", f"u_{unique_col}")]
+    pairs = unique_expr + [(f"not_null.{name}.{c}", f"nn_{c}") for c in not_null_cols]
+    return agg.select(F.explode(F.array(*[
+        F.struct(F.lit(t).alias("test_name"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("failures"))
+        for t, c in pairs])).alias("r")).select("r.*")
+
+
+def verdict_counts(raw: RawLayer, frames: dict[str, DataFrame], tests: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Failure counts of all declared tests, one grouped pass per relation and column where possible."""
+    specs: dict[str, tuple[DataFrame, list[str], list[str]]] = {}
+
+    def add(relation: str, df: DataFrame, kind: str, col: str) -> None:
+        entry = specs.setdefault(relation, (df, [], []))
+        (entry[1] if kind == "unique" else entry[2]).append(col)
+
+    for t in RAW_TABLES:
+        add(t, raw.table(t), "unique", "id")
+        add(t, raw.table(t), "not_null", "id")
+    for t, c in RAW_NOT_NULL:
+        add(t, raw.table(t), "not_null", c)
+    for m, c in MODEL_KEYS:
+        add(m, frames[m], "unique", c)
+        add(m, frames[m], "not_null", c)
+    for m, c in MART_NOT_NULL:
+        add(m, frames[m], "not_null", c)
+    parts = []
+    for relation, (df, uniques, not_nulls) in specs.items():
+        parts.append(relation_counts(relation, df, uniques[0] if uniques else None, not_nulls))
+        for extra in uniques[1:]:
+            parts.append(relation_counts(relation, df, extra, []))
+    for m, c in MART_UNIQUE:
+        parts.append(relation_counts(m, frames[m], c, []))
+    grouped = {f"unique.{m}.{c}" for m, c in MART_UNIQUE}
+    covered = set()
+    for relation, (_, uniques, not_nulls) in specs.items():
+        covered |= {f"unique.{relation}.{c}" for c in uniques} | {f"not_null.{relation}.{c}" for c in not_nulls}
+    covered |= grouped
+    for name, violations in tests:
+        if name not in covered:
+            parts.append(violations.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+                         .select(F.lit(name).alias("test_name"), "failures"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def run_quality_report(spark: SparkSession, data_dir: str, raw: RawLayer | None = None,
                        frames: dict[str, DataFrame] | None = None, store: TableStore | None = None) -> DataFrame:
-    """Run every declared test, storing the violating rows of failing tests and the verdicts.
+    """Run every declared test, store the verdicts and the violating rows of failing tests.
 
-    All violations are written once, partitioned by test (passing tests write nothing); the
-    verdicts are then counted from the written rows, so each test's query runs a single time.
+    Verdicts come from one grouped pass per relation; the violating rows are then written, in
+    one job, only for the tests that failed.
     """
     raw = raw or RawLayer(spark, data_dir)
+    frames = frames if frames is not None else model_frames(raw)
     tests = declared_tests(raw, frames)
     store = store or TableStore.for_source(spark, data_dir, "quality")
-    failures = store.publish("failures", violations_table(tests), partition_by=["test_name"])
-    counts = failures.groupBy("test_name").agg(F.count(F.lit(1)).alias("n"))
-    names = spark.createDataFrame([(n, i) for i, (n, _) in enumerate(tests)], "test_name string, _order int")
-    verdicts = names.join(counts, "test_name", "left").select(
-        "test_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures"), "_order")
-    verdicts = verdicts.select(
+    order = spark.createDataFrame([(n, i) for i, (n, _) in enumerate(tests)], "test_name string, _order int")
+    counts = verdict_counts(raw, frames, tests).join(order, "test_name")
+    verdicts = store.publish("quality_report", counts.select(
         "test_name", "failures",
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"), "_order")
-    return store.publish("quality_report", verdicts.orderBy("_order").drop("_order"))
+        .orderBy("_order").drop("_order"))
+    failing = {r["test_name"] for r in verdicts.where(F.col("status") == "fail").select("test_name").collect()}
+    if failing:
+        store.publish("failures", violations_table([(n, v) for n, v in tests if n in failing]),
+                      partition_by=["test_name"])
+    return verdicts
 
 
 def source_freshness(raw: RawLayer, snapshotted_at: dt.datetime = dt.datetime(2025, 7, 1, 2, 0, 0),

@@ -69,14 +69,13 @@ class TableStore:
         tag = hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
         return cls(spark, f"{shared_work_dir(spark)}/salesgrid/{layer}/{tag}")
 
-    def _versions(self, name: str) -> list[str]:
-        table_dir = f"{self.root}/{name}"
-        return [v for v in list_children(self.spark, table_dir)
-                if v.startswith("v-") and path_exists(self.spark, f"{table_dir}/{v}/_SUCCESS")]
-
     def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return f"{self.root}/{name}/{versions[-1]}" if versions else None
+        """The newest committed version; versions are named so that names sort by write time."""
+        table_dir = f"{self.root}/{name}"
+        for v in reversed(list_children(self.spark, table_dir)):
+            if v.startswith("v-") and path_exists(self.spark, f"{table_dir}/{v}/_SUCCESS"):
+                return f"{table_dir}/{v}"
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
