@@ -64,6 +64,38 @@ def stg_leads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.stg_leads(_raw(spark, data_dir).leads)
 
 
+def stg_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stg_accounts(_raw(spark, data_dir).accounts)
+
+
+def stg_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stg_contacts(_raw(spark, data_dir).contacts)
+
+
+def stg_opportunities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stg_opportunities(_raw(spark, data_dir).opportunities)
+
+
+def stg_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stg_campaigns(_raw(spark, data_dir).campaigns)
+
+
+def stg_campaign_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stg_campaign_members(_raw(spark, data_dir).campaign_members)
+
+
+def stg_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stg_products(_raw(spark, data_dir).products)
+
+
+def stg_tasks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stg_tasks(_raw(spark, data_dir).tasks)
+
+
+def stg_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stg_users(_raw(spark, data_dir).users)
+
+
 def opportunities_enhanced_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_opportunities_enhanced(_raw(spark, data_dir))
 

@@ -234,3 +234,51 @@ SELECT campaign_id, campaign_name, campaign_type, campaign_status, start_date, e
 FROM d WHERE actual_cost > 0
 ORDER BY roi_percent DESC NULLS LAST
 """
+
+STG_ACCOUNTS_SQL = """
+SELECT id AS account_id, name AS account_name, industry, type AS account_type, number_of_employees, annual_revenue,
+       billing_street, billing_city, billing_state, billing_postal_code, billing_country, owner_id AS owner_user_id,
+       created_date, last_modified_date, loaded_at
+FROM accounts
+"""
+
+STG_CONTACTS_SQL = """
+SELECT id AS contact_id, account_id, first_name, last_name, first_name || ' ' || last_name AS full_name, email, phone,
+       title, department, lead_source, owner_id AS owner_user_id, created_date, loaded_at
+FROM contacts
+"""
+
+STG_OPPORTUNITIES_SQL = """
+SELECT id AS opportunity_id, account_id, name AS opportunity_name, stage_name, amount, probability, close_date,
+       type AS opportunity_type, lead_source, owner_id AS owner_user_id, is_closed, is_won, created_date,
+       last_modified_date, loaded_at
+FROM opportunities
+"""
+
+STG_CAMPAIGNS_SQL = """
+SELECT id AS campaign_id, name AS campaign_name, type AS campaign_type, status AS campaign_status, start_date, end_date,
+       is_active, description, budgeted_cost, actual_cost, expected_revenue, number_sent,
+       parent_id AS parent_campaign_id, owner_id AS owner_user_id, created_date, last_modified_date, is_deleted, loaded_at
+FROM campaigns
+"""
+
+STG_CAMPAIGN_MEMBERS_SQL = """
+SELECT id AS campaign_member_id, campaign_id, lead_id, contact_id, status AS member_status, has_responded, created_date,
+       last_modified_date, loaded_at
+FROM campaign_members
+"""
+
+STG_PRODUCTS_SQL = DIM_PRODUCTS_SQL
+
+STG_TASKS_SQL = """
+SELECT id AS task_id, who_id AS contact_id, what_id AS related_to_id, owner_id AS owner_user_id, subject,
+       type AS task_type, status AS task_status, priority AS task_priority, activity_date, description,
+       call_duration_in_seconds, created_date, loaded_at
+FROM tasks
+"""
+
+STG_USERS_SQL = """
+SELECT id AS user_id, name AS user_name, email, username, department, user_role_id, manager_id AS manager_user_id,
+       is_active, created_date, loaded_at
+FROM users
+"""

@@ -11,6 +11,14 @@ from salesgrid.plans import (analytics, analytics_sql, history_jobs, history_sql
 
 CASES = {
     "stg_leads": (star_jobs.stg_leads_job, star_sql.STG_LEADS_SQL),
+    "stg_accounts": (star_jobs.stg_accounts_job, star_sql.STG_ACCOUNTS_SQL),
+    "stg_contacts": (star_jobs.stg_contacts_job, star_sql.STG_CONTACTS_SQL),
+    "stg_opportunities": (star_jobs.stg_opportunities_job, star_sql.STG_OPPORTUNITIES_SQL),
+    "stg_campaigns": (star_jobs.stg_campaigns_job, star_sql.STG_CAMPAIGNS_SQL),
+    "stg_campaign_members": (star_jobs.stg_campaign_members_job, star_sql.STG_CAMPAIGN_MEMBERS_SQL),
+    "stg_products": (star_jobs.stg_products_job, star_sql.STG_PRODUCTS_SQL),
+    "stg_tasks": (star_jobs.stg_tasks_job, star_sql.STG_TASKS_SQL),
+    "stg_users": (star_jobs.stg_users_job, star_sql.STG_USERS_SQL),
     "opportunities_enhanced": (star_jobs.opportunities_enhanced_job, star_sql.OPPORTUNITIES_ENHANCED_SQL),
     "contacts_enriched": (star_jobs.contacts_enriched_job, star_sql.CONTACTS_ENRICHED_SQL),
     "campaign_performance": (star_jobs.campaign_performance_job, star_sql.CAMPAIGN_PERFORMANCE_SQL),
