@@ -18,9 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesgrid.session import ensure_checkpoint_dir
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the cluster's checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -22,10 +22,9 @@ WATCHED_FIELDS = {
     "Account": ["Name", "Industry", "Type", "OwnerId", "AnnualRevenue"],
     "CampaignMember": ["CampaignId", "Status", "HasResponded"],
 }
-# Robust z-score above which a load is flagged, and the share of the median a value may move
-# when the loads show no spread at all.
+# Modified z-score above which a load is flagged. The score is 0.6745 * deviation / MAD; when the
+# MAD is 0 (most loads equal), the mean absolute deviation scaled by 1.2533 stands in for it.
 Z_THRESHOLD = 3.5
-FLAT_RELATIVE_TOLERANCE = 0.5
 
 
 def _rate(cond: Column) -> Column:
@@ -86,17 +85,18 @@ def distribution_anomalies(extract_files: DataFrame, opportunities: DataFrame, c
     median = measures.groupBy("object_name", "metric").agg(
         F.percentile("value", 0.5).alias("baseline_median"))
     with_median = measures.join(median, ["object_name", "metric"])
-    mad = with_median.groupBy("object_name", "metric").agg(
-        F.percentile(F.abs(F.col("value") - F.col("baseline_median")), 0.5).alias("baseline_mad"))
-    j = (with_median.join(mad, ["object_name", "metric"])
+    abs_dev = F.abs(F.col("value") - F.col("baseline_median"))
+    spread = with_median.groupBy("object_name", "metric").agg(
+        F.percentile(abs_dev, 0.5).alias("baseline_mad"), F.avg(abs_dev).alias("_mean_abs_dev"))
+    j = (with_median.join(spread, ["object_name", "metric"])
          .join(table_measures(opportunities, campaign_members), ["object_name", "metric"], "left"))
     deviation = F.col("value") - F.col("baseline_median")
-    z = F.when(F.col("baseline_mad") > 0, F.lit(0.6745) * deviation / F.col("baseline_mad"))
-    flat_jump = ((F.col("baseline_mad") == 0) & (F.col("baseline_median") != 0)
-                 & (F.abs(deviation) > FLAT_RELATIVE_TOLERANCE * F.abs(F.col("baseline_median"))))
+    z = (F.when(F.col("baseline_mad") > 0, F.lit(0.6745) * deviation / F.col("baseline_mad"))
+         .when(F.col("_mean_abs_dev") > 0, deviation / (F.lit(1.253314) * F.col("_mean_abs_dev")))
+         .otherwise(F.lit(0.0)))
     return j.select("object_name", "extract_date", "metric", "value", "baseline_median", "baseline_mad",
                     "table_value", z.alias("robust_z"),
-                    (F.coalesce(F.abs(z) > Z_THRESHOLD, F.lit(False)) | flat_jump).alias("is_anomaly"))
+                    F.coalesce(F.abs(z) > Z_THRESHOLD, F.lit(False)).alias("is_anomaly"))
 
 
 def distribution_anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:

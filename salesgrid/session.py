@@ -57,6 +57,16 @@ def shared_work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext's checkpoint folder, set to the shared work folder only when none is set."""
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get()
+    folder = f"{shared_work_dir(spark)}/salesgrid/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the shared work folder for one run of one job."""
     return f"{shared_work_dir(spark)}/salesgrid/{purpose}/run-{uuid.uuid4().hex[:12]}"

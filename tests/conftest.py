@@ -12,10 +12,10 @@ from salesgrid.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {"spark.driver.memory": "8g"}
-    if not os.environ.get("SPARK_CONF_CHECKPOINT_SET"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="salesgrid-test-ckpt-")
+    extra = {"spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[8]", "salesgrid-tests", shuffle_partitions=8, extra=extra)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesgrid-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
