@@ -11,6 +11,17 @@ DATE_PARTS = ("year", "quarter", "month", "week", "day", "hour", "minute", "seco
               "millisecond", "microsecond")
 
 
+def ntz(value: dt.datetime | dt.date | str) -> Column:
+    """A timestamp literal without zone, independent of the session time zone."""
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = value
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _dow_sunday0(d: Column) -> Column:
     return F.dayofweek(d) - 1
 
@@ -120,7 +131,7 @@ def date_spine(spark: SparkSession, datepart: str, start: str, end: str) -> Data
     start_ts = dt.datetime.fromisoformat(start)
     end_ts = dt.datetime.fromisoformat(end)
     probe = spark.range(1).select(
-        datediff_boundaries(F.lit(start_ts).cast("timestamp_ntz"), F.lit(end_ts).cast("timestamp_ntz"),
+        datediff_boundaries(ntz(start_ts), ntz(end_ts),
                             datepart).alias("n"))
     n = probe.first()["n"]
     if n is None or n < 1:
@@ -128,7 +139,7 @@ def date_spine(spark: SparkSession, datepart: str, start: str, end: str) -> Data
     step = {"quarter": ("month", 3)}.get(datepart, (datepart, 1))
     return spark.range(0, n).select(
         dateadd(step[0], (F.col("id") * step[1]).cast("int"),
-                F.lit(start_ts).cast("timestamp_ntz")).alias(f"date_{datepart}"))
+                ntz(start_ts)).alias(f"date_{datepart}"))
 
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesgrid.functions.dates import ntz
 from salesgrid.operators import incremental as inc
 from salesgrid.plans.ingest import object_batch, publish_raw
 from salesgrid.sources.tables import RawLayer
@@ -29,7 +30,7 @@ def append_opportunity_extracts(raw: RawLayer) -> DataFrame:
 def delete_insert_opportunity_extracts(raw: RawLayer, since: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
     """Delete rows whose id is in the batch and that were created since ``since``; insert the batch."""
     batch = object_batch(raw.extract_files, "Opportunity", latest_only=False)
-    since_ts = F.lit(dt.datetime.combine(since, dt.time())).cast("timestamp_ntz")
+    since_ts = ntz(since)
     return inc.delete_insert(raw.opportunities, batch, "id", lambda t: t["created_date"] >= since_ts)
 
 
@@ -42,7 +43,7 @@ def merge_opportunity_extracts(raw: RawLayer) -> DataFrame:
 def insert_overwrite_recent_members(raw: RawLayer, since: dt.datetime = dt.datetime(2025, 5, 1)) -> DataFrame:
     """Replace members changed since ``since`` with the accepted member batch."""
     batch = object_batch(raw.extract_files, "CampaignMember")
-    since_ts = F.lit(since).cast("timestamp_ntz")
+    since_ts = ntz(since)
     return inc.insert_overwrite(raw.campaign_members, batch, lambda t: t["last_modified_date"] >= since_ts)
 
 

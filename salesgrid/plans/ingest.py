@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesgrid.functions.dates import ntz
+
 from salesgrid.operators.incremental import evolve_schema, upsert
 from salesgrid.operators.quality import compare_expected
 from salesgrid.schemas import OBJECT_TABLES, pascal_case, raw_column_names
@@ -25,7 +27,7 @@ DEFAULT_LOAD_TIME = dt.datetime(2025, 7, 1, 2, 0, 0)
 
 
 def _load_time(load_time: dt.datetime | None) -> F.Column:
-    return F.lit(load_time or DEFAULT_LOAD_TIME).cast("timestamp_ntz")
+    return ntz(load_time or DEFAULT_LOAD_TIME)
 
 
 def as_table_rows(records: DataFrame, table: str, load_time: dt.datetime | None = None,

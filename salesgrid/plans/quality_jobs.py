@@ -8,7 +8,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.functions.dates import calendar
+from salesgrid.functions.dates import calendar, ntz
 from salesgrid.operators import quality as q
 from salesgrid.plans import models
 from salesgrid.plans.star_jobs import (build_campaign_performance, build_contacts_enriched,
@@ -193,7 +193,7 @@ def run_quality_report(spark: SparkSession, data_dir: str, raw: RawLayer | None
 def source_freshness(raw: RawLayer, snapshotted_at: dt.datetime = dt.datetime(2025, 7, 1, 2, 0, 0),
                      tables: tuple[str, ...] = RAW_TABLES, loaded_at_field: str = "loaded_at") -> DataFrame:
     """Latest load time per table and its age in whole seconds at ``snapshotted_at``."""
-    snap = F.lit(snapshotted_at).cast("timestamp_ntz")
+    snap = ntz(snapshotted_at)
     parts = [raw.table(t).agg(F.max(loaded_at_field).alias("max_loaded_at"))
              .select(F.lit(t).alias("table_name"), "max_loaded_at") for t in tables]
     union = functools.reduce(DataFrame.unionByName, parts)
