@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesgrid.functions.dates import ntz
 from salesgrid.operators import incremental as inc
 from salesgrid.plans.ingest import object_batch, publish_raw
+from salesgrid.session import staged
 from salesgrid.sources.tables import RawLayer
 
 # Deal columns a merge updates from the latest extract record.
@@ -27,16 +28,19 @@ def append_opportunity_extracts(raw: RawLayer) -> DataFrame:
     return inc.append(raw.opportunities, batch)
 
 
-def delete_insert_opportunity_extracts(raw: RawLayer, since: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+def delete_insert_opportunity_extracts(raw: RawLayer, since: dt.date = dt.date(2024, 1, 1),
+                                       batch: DataFrame | None = None) -> DataFrame:
     """Delete rows whose id is in the batch and that were created since ``since``; insert the batch."""
-    batch = object_batch(raw.extract_files, "Opportunity", latest_only=False)
+    if batch is None:
+        batch = object_batch(raw.extract_files, "Opportunity", latest_only=False)
     since_ts = ntz(since)
     return inc.delete_insert(raw.opportunities, batch, "id", lambda t: t["created_date"] >= since_ts)
 
 
-def merge_opportunity_extracts(raw: RawLayer) -> DataFrame:
+def merge_opportunity_extracts(raw: RawLayer, batch: DataFrame | None = None) -> DataFrame:
     """Matched deals take the latest record's stage, amount, probability, dates and flags."""
-    batch = object_batch(raw.extract_files, "Opportunity")
+    if batch is None:
+        batch = object_batch(raw.extract_files, "Opportunity")
     return inc.merge(raw.opportunities, batch, "id", update_columns=MERGE_UPDATE_COLUMNS)
 
 
@@ -57,12 +61,15 @@ def append_opportunity_extracts_job(spark: SparkSession, data_dir: str) -> DataF
 
 def delete_insert_opportunity_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(spark, data_dir)
-    return publish_raw(spark, data_dir, "opportunities_delete_insert", delete_insert_opportunity_extracts(raw))
+    with staged(object_batch(raw.extract_files, "Opportunity", latest_only=False)) as batch:
+        return publish_raw(spark, data_dir, "opportunities_delete_insert",
+                           delete_insert_opportunity_extracts(raw, batch=batch))
 
 
 def merge_opportunity_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(spark, data_dir)
-    return publish_raw(spark, data_dir, "opportunities_merged", merge_opportunity_extracts(raw))
+    with staged(object_batch(raw.extract_files, "Opportunity")) as batch:
+        return publish_raw(spark, data_dir, "opportunities_merged", merge_opportunity_extracts(raw, batch=batch))
 
 
 def insert_overwrite_recent_members_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,10 @@ from salesgrid.functions.dates import ntz
 
 from salesgrid.operators.incremental import evolve_schema, upsert
 from salesgrid.operators.quality import compare_expected
-from salesgrid.schemas import OBJECT_TABLES, pascal_case, raw_column_names
+from salesgrid.functions.text import bool_to_text
+from salesgrid.schemas import OBJECT_TABLES, pascal_case, raw_column_names, raw_schema
 from salesgrid.sources import extracts as ex
+from salesgrid.session import staged
 from salesgrid.sources.store import TableStore
 from salesgrid.sources.tables import RawLayer
 
@@ -33,7 +35,7 @@ def _load_time(load_time: dt.datetime | None) -> F.Column:
 def as_table_rows(records: DataFrame, table: str, load_time: dt.datetime | None = None,
                   extra_columns: list[str] = ()) -> DataFrame:
     """Records shaped as raw table rows, stamped with ``loaded_at`` = ``load_time``."""
-    cols = [c for c in raw_column_names(table, with_loaded_at=False)]
+    cols = raw_column_names(table, with_loaded_at=False)
     return records.select(*cols, _load_time(load_time).alias("loaded_at"), *extra_columns)
 
 
@@ -58,17 +60,12 @@ def file_verdicts(records: DataFrame, files: DataFrame) -> DataFrame:
 def accepted_member_records(extract_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records of accepted campaign-member files, per-file verdicts)."""
     files = ex.distinct_files(extract_files, "CampaignMember")
-    records = ex.map_records(ex.explode_records(files), _schema("campaign_members"))
+    records = ex.map_records(ex.explode_records(files), raw_schema("campaign_members", with_loaded_at=False))
     verdicts = file_verdicts(records, files)
     accepted = records.join(verdicts.where("accepted").select("file_name"), "file_name", "left_semi")
     return accepted, verdicts
 
 
-def _schema(table: str):
-    from salesgrid.schemas import raw_schema
-    return raw_schema(table, with_loaded_at=False)
-
-
 def object_batch(extract_files: DataFrame, object_name: str, load_time: dt.datetime | None = None,
                  latest_only: bool = True, extra_fields: dict[str, str] | None = None) -> DataFrame:
     """The batch an object's extract files load: accepted records, optionally latest per id."""
@@ -88,6 +85,19 @@ def ingest_object(raw: RawLayer, object_name: str, load_time: dt.datetime | None
     return upsert(raw.table(table), object_batch(raw.extract_files, object_name, load_time), "id")
 
 
+def load_object(spark: SparkSession, data_dir: str, object_name: str, load_time: dt.datetime | None = None,
+                store: TableStore | None = None) -> DataFrame:
+    """Upsert an object's extract files into its raw table and publish the new table.
+
+    The batch is parsed once and kept while its keys (for the anti join) and rows are read.
+    """
+    raw = RawLayer(spark, data_dir)
+    table = OBJECT_TABLES[object_name]
+    store = store or TableStore.for_source(spark, data_dir, "raw")
+    with staged(object_batch(raw.extract_files, object_name, load_time)) as batch:
+        return store.publish(table, upsert(raw.table(table), batch, "id"))
+
+
 def publish_raw(spark: SparkSession, data_dir: str, table: str, df: DataFrame) -> DataFrame:
     return TableStore.for_source(spark, data_dir, "raw").publish(table, df)
 
@@ -137,7 +147,6 @@ def typed_extract_fields(extract_files: DataFrame) -> DataFrame:
         ex.typed_field("record", "CloseDate", "date").alias("close_date"),
         ex.typed_field("record", "IsWon", "boolean").alias("is_won"),
         ex.typed_field("record", "LastModifiedDate", "timestamp_ntz").alias("last_modified"))
-    from salesgrid.functions.text import bool_to_text
     return (typed.where(F.col("record_id").isNotNull())
             .select("file_name", "record_index", "record_id", "amount", "probability", "close_date", "is_won",
                     bool_to_text(F.col("is_won")).alias("is_won_text"), "last_modified"))
@@ -198,11 +207,11 @@ def write_envelopes(envelopes: DataFrame, folder: str) -> None:
 
 
 def ingest_opportunity_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_raw(spark, data_dir, "opportunities", ingest_object(RawLayer(spark, data_dir), "Opportunity"))
+    return load_object(spark, data_dir, "Opportunity")
 
 
 def ingest_account_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_raw(spark, data_dir, "accounts", ingest_object(RawLayer(spark, data_dir), "Account"))
+    return load_object(spark, data_dir, "Account")
 
 
 def ingest_campaign_member_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +219,7 @@ def ingest_campaign_member_extracts_job(spark: SparkSession, data_dir: str) -> D
     _, verdicts = accepted_member_records(raw.extract_files)
     store = TableStore.for_source(spark, data_dir, "raw")
     store.publish("quarantine/campaign_member_files", verdicts.where(~F.col("accepted")))
-    return store.publish("campaign_members", ingest_object(raw, "CampaignMember"))
+    return load_object(spark, data_dir, "CampaignMember", store=store)
 
 
 def load_raw_layer(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from salesgrid.plans.star_sql import (CAMPAIGN_PERFORMANCE_SQL, CONTACTS_ENRICHE
                                       DIM_CAMPAIGNS_SQL, DIM_CONTACTS_SQL, DIM_PRODUCTS_SQL,
                                       FCT_CAMPAIGN_MEMBERS_SQL, FCT_OPPORTUNITIES_SQL,
                                       OPPORTUNITIES_ENHANCED_SQL)
+from salesgrid.plans.quality_jobs import MART_NOT_NULL, MART_UNIQUE, MODEL_KEYS, RAW_NOT_NULL, RAW_RELATIONSHIPS
 from salesgrid.schemas import RAW_TABLES, raw_column_names
 
 CHECK_UNIQUE_CONTACT_EMAIL_SQL = """
@@ -103,8 +104,6 @@ def _not_null(rel: str, col: str) -> str:
 
 
 def _quality_report_sql() -> str:
-    from salesgrid.plans.quality_jobs import (MART_NOT_NULL, MART_UNIQUE, MODEL_KEYS, RAW_NOT_NULL,
-                                              RAW_RELATIONSHIPS)
     rows = []
     for t in RAW_TABLES:
         rows += [(f"unique.{t}.id", _unique(t, "id")), (f"not_null.{t}.id", _not_null(t, "id"))]

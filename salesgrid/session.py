@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics for timestamp_ntz work,
 # ANSI arithmetic (division by zero and bad casts raise), adaptive execution for
@@ -70,3 +73,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the shared work folder for one run of one job."""
     return f"{shared_work_dir(spark)}/salesgrid/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame that a job reads more than once (such as a load batch used for its keys and
+    its rows) in executor memory, spilling to disk, for the duration of the block. Lost blocks are
+    recomputed from the plan."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
