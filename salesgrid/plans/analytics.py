@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesgrid.functions.numeric import dec, pct
@@ -204,6 +204,25 @@ def campaign_hierarchy_rollup(campaigns: DataFrame, members: DataFrame) -> DataF
                          F.col("tree_responded").cast("bigint").alias("tree_responded"))
 
 
+def product_family_won_revenue(line_items: DataFrame, opportunities: DataFrame, products: DataFrame) -> DataFrame:
+    """Billed revenue of won deals per product family, with each family's share of the total.
+
+    Line items of won deals are matched to products by exact id; an unknown product or a NULL
+    family forms the NULL group. The share is taken over the few family rows after aggregation.
+    """
+    won = opportunities.where(F.col("is_won")).select(F.col("id").alias("_deal_id"))
+    families = products.select(F.col("id").alias("_product_id"), F.col("family").alias("product_family"))
+    items = (line_items.join(won, line_items["opportunity_id"] == won["_deal_id"], "left_semi")
+             .join(families, line_items["product2_id"] == families["_product_id"], "left"))
+    per_family = items.groupBy("product_family").agg(
+        F.count_distinct("opportunity_id").alias("won_deals"), F.count(F.lit(1)).alias("line_items"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("total_price").cast("decimal(25,2)").alias("billed_revenue"))
+    total = F.sum("billed_revenue").over(Window.partitionBy(F.lit(1)))
+    return per_family.select("product_family", "won_deals", "line_items", "units", "billed_revenue",
+                             pct(F.col("billed_revenue"), total, None).alias("revenue_share_pct"))
+
+
 # ------------------------------------------------------------------ jobs: (spark, data_dir) -> DataFrame
 
 
@@ -250,6 +269,11 @@ def approx_distinct_campaign_reach_job(spark: SparkSession, data_dir: str) -> Da
     return approx_distinct_campaign_reach(raw.campaign_members, raw.campaigns)
 
 
+def product_family_won_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawLayer(spark, data_dir)
+    return product_family_won_revenue(raw.opportunity_line_items, raw.opportunities, raw.products)
+
+
 def manager_hierarchy_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(spark, data_dir)
     return manager_hierarchy_rollup(raw.users, raw.opportunities)

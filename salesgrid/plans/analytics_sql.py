@@ -235,3 +235,17 @@ SELECT id, email, CAST(length(email) AS INTEGER) AS email_length, CAST(strpos(em
        replace(email, ' ', '') AS email_no_blanks
 FROM contacts
 """
+
+PRODUCT_FAMILY_WON_REVENUE_SQL = f"""
+WITH g AS (
+  SELECT p.family AS product_family, COUNT(DISTINCT li.opportunity_id) AS won_deals, COUNT(*) AS line_items,
+         SUM(li.quantity) AS units, SUM(li.total_price) AS billed_revenue
+  FROM opportunity_line_items li
+  LEFT JOIN products p ON li.product2_id = p.id
+  WHERE li.opportunity_id IN (SELECT id FROM opportunities WHERE is_won)
+  GROUP BY p.family)
+SELECT product_family, won_deals::BIGINT AS won_deals, line_items::BIGINT AS line_items, units::BIGINT AS units,
+       billed_revenue::DECIMAL(25,2) AS billed_revenue,
+       {pct_sql('billed_revenue', 'SUM(billed_revenue) OVER ()', 'NULL')} AS revenue_share_pct
+FROM g
+"""

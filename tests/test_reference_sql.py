@@ -57,6 +57,8 @@ CASES = {
                                      quality_sql.CONTACT_ACCOUNT_TEST_VERDICT_SQL),
     "check_case_colliding_ids": (quality_jobs.check_case_colliding_ids_job, quality_sql.CHECK_CASE_COLLIDING_IDS_SQL),
     "manager_hierarchy_rollup": (analytics.manager_hierarchy_rollup_job, analytics_sql.MANAGER_HIERARCHY_ROLLUP_SQL),
+    "product_family_won_revenue": (analytics.product_family_won_revenue_job,
+                                   analytics_sql.PRODUCT_FAMILY_WON_REVENUE_SQL),
     "campaign_hierarchy_rollup": (analytics.campaign_hierarchy_rollup_job,
                                   analytics_sql.CAMPAIGN_HIERARCHY_ROLLUP_SQL),
     "owner_performance_scorecard": (analytics.owner_performance_scorecard_job,
