@@ -61,3 +61,16 @@ def test_store_reads_only_committed_versions(spark):
         f"{root}/t/v-99999999999999999999-unfinished")
     assert store.read("t").count() == 5
     assert store.read("t").where(F.col("id") >= 0).count() == 5
+
+
+def test_grouped_totals_aggregate_before_the_shuffle(spark, sf0001):
+    text = plan_text(analytics.owner_performance_scorecard_job(spark, sf0001))
+    assert "partial_count" in text and "partial_sum" in text
+    text = plan_text(records.duplicate_campaign_memberships_job(spark, sf0001))
+    assert "partial_collect_list" in text or "collect_list" in text
+
+
+def test_no_cartesian_products(spark, sf0001):
+    for job in JOBS + [analytics.activity_vs_wins_correlation_job, analytics.product_family_won_revenue_job]:
+        text = plan_text(job(spark, sf0001))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, job.__name__
