@@ -70,15 +70,19 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str] | str,
     return kept.unionByName(batch.select(*target.columns))
 
 
-def merge(target: DataFrame, batch: DataFrame, keys: list[str] | str, update_columns: list[str] | None = None,
-          exclude_columns: list[str] | None = None) -> DataFrame:
+def merge(target: DataFrame, batch: DataFrame, keys: list[str] | str | None, update_columns: list[str] | None = None,
+          exclude_columns: list[str] | None = None, predicate: Predicate | None = None) -> DataFrame:
     """Matched target rows take the batch values of ``update_columns`` (all batch columns when not
     given, minus ``exclude_columns``), NULLs included; unmatched batch rows are inserted whole;
     unmatched target rows stay. Values are chosen by presence flags, never by ``coalesce``, so an
-    update to NULL sticks. The batch should hold one row per key."""
-    keys = [keys] if isinstance(keys, str) else keys
+    update to NULL sticks. ``predicate`` (on the target row) is part of the match, so a batch row
+    whose key matches only rows outside it is inserted as another row. Without a key the batch is
+    appended. The batch should hold one row per key."""
+    keys = [keys] if isinstance(keys, str) else (keys or [])
     if update_columns is not None and exclude_columns is not None:
         raise ValueError("give update_columns or exclude_columns, not both")
+    if not keys:
+        return append(target, batch)
     if update_columns is None:
         update_columns = [c for c in batch.columns if c not in keys and c not in (exclude_columns or [])]
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns], F.lit(True).alias("_t_present"))
@@ -87,6 +91,8 @@ def merge(target: DataFrame, batch: DataFrame, keys: list[str] | str, update_col
     for k in keys:
         c = F.col(f"_t_{k}") == F.col(f"_b_{k}")
         cond = c if cond is None else cond & c
+    if predicate is not None:
+        cond = cond & F.coalesce(predicate(_TargetView()), F.lit(False))
     j = t.join(b, cond, "full_outer")
     t_here = F.coalesce(F.col("_t_present"), F.lit(False))
     b_here = F.coalesce(F.col("_b_present"), F.lit(False))
@@ -99,6 +105,13 @@ def merge(target: DataFrame, batch: DataFrame, keys: list[str] | str, update_col
     return j.select(*out)
 
 
+class _TargetView:
+    """Lets a predicate written as ``lambda t: t["col"] ...`` address the target side of a merge."""
+
+    def __getitem__(self, name: str) -> Column:
+        return F.col(f"_t_{name}")
+
+
 def insert_overwrite(target: DataFrame, batch: DataFrame, predicate: Predicate | None = None) -> DataFrame:
     """Drop target rows whose predicate is true (all rows without a predicate), insert the batch."""
     if predicate is None:

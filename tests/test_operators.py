@@ -253,3 +253,11 @@ def test_listagg_null_takes_a_place(spark):
                                "g string, id string, name string, k int")
     out = listagg(df, ["g"], "name", [F.col("k").asc()], "id", delimiter=", ", limit=3).first()
     assert out["name"] == "x, z"
+
+
+def test_merge_predicate_is_part_of_the_match_and_no_key_appends(spark):
+    target = spark.createDataFrame([("a", "old", 1), ("b", "old", 5)], T)
+    batch = spark.createDataFrame([("a", "new", 1), ("b", "new", 5)], T)
+    out = inc.merge(target, batch, "id", predicate=lambda t: t["n"] > 2)
+    assert rows(out) == [("a", "new", 1), ("a", "old", 1), ("b", "new", 5)]
+    assert inc.merge(target, batch, None).count() == 4
