@@ -7,8 +7,9 @@
 * Subtree totals (descendant counts, summed measures): rolled up one level at a time from the
   deepest level, each level a grouped sum into the parents, so the work is linear in the
   number of nodes and no ancestor/descendant pair list is built.
-* Nodes on looping chains only have looping nodes below them; their totals come from a
-  reachability closure over that (normally empty) subset.
+* Nodes on looping chains only have looping nodes below them. A node on a cycle has its whole
+  component below it; other looping nodes have their hanging subtree, rolled up once the cycles
+  are cut.
 
 Each round's result is checkpointed so the plan does not grow with the number of rounds.
 """
@@ -87,29 +88,54 @@ def subtree_totals(tree: DataFrame, measures: dict[str, str]) -> DataFrame:
     return acc.drop("parent", "depth")
 
 
+def _jump(state: DataFrame, rounds: int, extra: str | None = None) -> DataFrame:
+    """``rounds`` doubling steps over (node, ptr[, extra]): ptr becomes the 2**rounds-th ancestor;
+    ``extra`` (when given) accumulates the minimum along the way."""
+    for _ in range(rounds):
+        t = state.select(F.col("node").alias("_t_node"), F.col("ptr").alias("_t_ptr"),
+                         *([F.col(extra).alias("_t_extra")] if extra else []))
+        j = state.join(t, state["ptr"] == t["_t_node"], "left")
+        cols = ["node", F.col("_t_ptr").alias("ptr")]
+        if extra:
+            cols.append(F.least(F.col(extra), F.col("_t_extra")).alias(extra))
+        state = _cut(j.select(*cols))
+    return state
+
+
 def looping_subtree_totals(tree: DataFrame, measures: dict[str, str]) -> DataFrame:
-    """Subtree totals for nodes on looping chains, from the reachability closure of that subset."""
+    """Subtree totals for nodes whose chain loops, without listing ancestor pairs.
+
+    Every looping chain ends in a cycle. A node on a cycle has its whole component (the cycle and
+    the trees hanging into it) below it; a node of a hanging tree has only its own subtree below
+    it. Cycle nodes are found by jumping 2**k >= n steps (which always lands on the cycle), each
+    cycle is labelled by its smallest node id through min-pointer-jumping, and the hanging trees
+    are rolled up level by level once the cycles are cut.
+    """
     looping = tree.where(F.col("depth").isNull()).select("node", "parent", *measures)
     n = looping.count()
     if n == 0:
         schema = tree.select(F.col("node"), F.lit(1).cast("long").alias("subtree_nodes"),
                              *[F.col(m).alias(out) for m, out in measures.items()]).schema
         return tree.sparkSession.createDataFrame([], schema)
-    edges = looping.where(F.col("parent").isNotNull()).select(F.col("node").alias("d"), F.col("parent").alias("a"))
-    reach = _cut(edges.union(looping.select(F.col("node").alias("d"), F.col("node").alias("a"))).distinct())
-    for _ in range(n):
-        step = (reach.join(edges.select(F.col("d").alias("_d2"), F.col("a").alias("_a2")),
-                           F.col("a") == F.col("_d2"))
-                .select("d", F.col("_a2").alias("a")))
-        grown = _cut(reach.union(step).distinct())
-        if grown.count() == reach.count():
-            break
-        reach = grown
-    per_node = looping.select(F.col("node").alias("d"), *measures)
-    sums = (reach.join(per_node, "d").groupBy(F.col("a").alias("node"))
-            .agg(F.count(F.lit(1)).alias("subtree_nodes"),
-                 *[F.sum(m).alias(out) for m, out in measures.items()]))
-    return sums
+    rounds = max(1, (n - 1).bit_length())
+    landed = _jump(looping.select("node", F.col("parent").alias("ptr")), rounds)
+    on_cycle = landed.select(F.col("ptr").alias("node")).distinct()
+    cycle_edges = looping.join(on_cycle, "node", "left_semi").select(
+        "node", F.col("parent").alias("ptr"), F.least(F.col("node"), F.col("parent")).alias("cycle_id"))
+    cycle_ids = _jump(cycle_edges, rounds, extra="cycle_id").select("node", "cycle_id")
+    component = (landed.join(cycle_ids.select(F.col("node").alias("ptr"), "cycle_id"), "ptr")
+                 .select("node", "cycle_id"))
+    totals = (looping.join(component, "node").groupBy("cycle_id")
+              .agg(F.count(F.lit(1)).alias("subtree_nodes"),
+                   *[F.sum(m).alias(out) for m, out in measures.items()]))
+    cycle_totals = cycle_ids.join(totals, "cycle_id").drop("cycle_id")
+    # Cut every cycle: cycle nodes become roots of the trees hanging into them.
+    cut = (looping.join(on_cycle.withColumn("_on_cycle", F.lit(True)), "node", "left")
+           .select("node", F.when(F.col("_on_cycle"), F.lit(None)).otherwise(F.col("parent")).alias("parent"),
+                   *measures))
+    forest = depth_and_root(cut.select("node", "parent")).join(cut.drop("parent"), "node")
+    hanging = subtree_totals(forest, measures).join(on_cycle, "node", "left_anti")
+    return hanging.unionByName(cycle_totals.select(*hanging.columns))
 
 
 def hierarchy_rollup(nodes: DataFrame, id_col: str, parent_col: str, measures: DataFrame,

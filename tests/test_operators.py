@@ -261,3 +261,18 @@ def test_merge_predicate_is_part_of_the_match_and_no_key_appends(spark):
     out = inc.merge(target, batch, "id", predicate=lambda t: t["n"] > 2)
     assert rows(out) == [("a", "new", 1), ("a", "old", 1), ("b", "new", 5)]
     assert inc.merge(target, batch, None).count() == 4
+
+
+def test_hierarchy_with_two_cycles_and_long_hangers(spark):
+    # Made-up parent links: a 4-cycle with a chain of three hanging into it, a self-loop with a
+    # child, and an ordinary tree.
+    edges = {"c1": "c2", "c2": "c3", "c3": "c4", "c4": "c1", "h1": "c3", "h2": "h1", "h3": "h2",
+             "s": "s", "sk": "s", "r": None, "t1": "r", "t2": "t1"}
+    nodes = spark.createDataFrame(list(edges.items()), "id string, parent_id string")
+    measures = spark.createDataFrame([(k, 2) for k in edges], "node string, m int")
+    got = {r["node"]: r for r in hierarchy_rollup(nodes, "id", "parent_id", measures, {"m": "m_total"}).collect()}
+    tree, desc = brute_force_tree(edges)
+    for node in edges:
+        assert (got[node]["depth"], got[node]["root"]) == tree[node], node
+        assert got[node]["descendants"] == desc[node], node
+        assert got[node]["m_total"] == 2 * (desc[node] + 1), node
