@@ -54,12 +54,21 @@ def datediff_boundaries(first: Column, second: Column, part: str) -> Column:
                "millisecond": 1_000, "microsecond": 1}
     if part not in unit_us:
         raise ValueError(f"unknown date part {part!r}; expected one of {DATE_PARTS}")
-    a_us = F.unix_micros(F.to_timestamp(first.cast("timestamp_ntz").cast("string")))
-    b_us = F.unix_micros(F.to_timestamp(second.cast("timestamp_ntz").cast("string")))
+    a_us, b_us = wall_clock_micros(first), wall_clock_micros(second)
     unit = unit_us[part]
     return (F.floor(b_us / unit) - F.floor(a_us / unit)).cast("bigint")
 
 
+def wall_clock_micros(value: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 on the wall clock of a timestamp without zone (no time
+    zone or daylight-saving shift is applied)."""
+    ts = value.cast("timestamp_ntz")
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000
+    seconds = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return days * 86_400_000_000 + clock + seconds
+
+
 def dateadd(part: str, n: int | Column, value: Column) -> Column:
     """Add ``n`` units to a date or timestamp, giving a timestamp without zone.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from decimal import Decimal
 
 import pytest
@@ -90,7 +91,6 @@ def test_version_key_treats_null_as_empty(spark):
     ts = F.lit("2025-05-31 23:47:11").cast("timestamp_ntz")
     assert one(spark, timestamp_text(ts)) == "2025-05-31 23:47:11"
     assert one(spark, timestamp_text(F.lit("2025-05-31 23:47:11.5").cast("timestamp_ntz"))) == "2025-05-31 23:47:11.5"
-    import hashlib
     assert one(spark, version_key(F.lit("006x"), timestamp_text(ts))) == hashlib.md5(
         b"006x|2025-05-31 23:47:11").hexdigest()
     assert one(spark, version_key(F.lit("006x"), F.lit(None).cast("string"))) == hashlib.md5(b"006x|").hexdigest()
@@ -124,3 +124,14 @@ def test_date_spine_excludes_end_and_series_bounds(spark):
     assert [r[0] for r in generate_series(spark, 3).collect()] == [1, 2, 3]
     with pytest.raises(ValueError):
         generate_series(spark, 0)
+
+
+def test_time_part_differences_ignore_daylight_saving(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        a = F.lit("2024-03-10 01:30:00").cast("timestamp_ntz")
+        b = F.lit("2024-03-10 03:30:00").cast("timestamp_ntz")
+        assert one(spark, datediff_boundaries(a, b, "hour")) == 2
+        assert one(spark, datediff_boundaries(a, b, "microsecond")) == 7_200_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
