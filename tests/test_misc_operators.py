@@ -66,3 +66,16 @@ def test_csv_seed_round_trip_with_awkward_text(spark):
     assert loaded.exceptAll(df).count() == 0 and df.exceptAll(loaded).count() == 0
     again = load_csv_seed(spark, f"{base}/csv", types, store, "products")
     assert again.count() == 2
+
+
+def test_seed_reload_keeps_schema_unless_full_refresh(spark):
+    # Made-up seed rows for the test.
+    base = tempfile.mkdtemp(prefix="salesgrid-seed-refresh-")
+    store = TableStore(spark, f"{base}/store")
+    write_csv_seed(spark.createDataFrame([("a", "1")], "k string, n string"), f"{base}/v1")
+    load_csv_seed(spark, f"{base}/v1", {"n": "int"}, store, "s")
+    write_csv_seed(spark.createDataFrame([("b", "2", "x")], "k string, n string, extra string"), f"{base}/v2")
+    reloaded = load_csv_seed(spark, f"{base}/v2", {}, store, "s")
+    assert reloaded.columns == ["k", "n"] and dict(reloaded.dtypes)["n"] == "int" and reloaded.count() == 1
+    refreshed = load_csv_seed(spark, f"{base}/v2", {}, store, "s", full_refresh=True)
+    assert refreshed.columns == ["k", "n", "extra"] and dict(refreshed.dtypes)["n"] == "string"
