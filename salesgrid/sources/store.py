@@ -34,28 +34,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (create or overwrite)."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never one passed in by a caller)."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
-
-
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 

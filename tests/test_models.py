@@ -17,6 +17,7 @@ T0 = dt.datetime(2025, 1, 1)
 
 
 def deal(i, account, stage="Prospecting", amount="100.00", prob=10, closed=False, won=False, close=None):
+    # Made-up deal row for the test.
     return (f"006{i}", account, f"d{i}", stage, Decimal(amount) if amount is not None else None, prob,
             close or dt.date(2025, 3, 1), "New Business", "Web", "005a", closed, won, T0, T0, T0)
 
@@ -38,6 +39,7 @@ def test_opportunity_rules_and_orphans(spark):
 
 
 def test_engagement_tiers(spark):
+    # Made-up contacts, tasks and deals for the test.
     contacts = spark.createDataFrame(
         [(f"003{i}", f"001{i}", "F", "L", None, None, None, None, None, None, T0, T0) for i in range(4)],
         "id string, account_id string, first_name string, last_name string, email string, phone string, "
@@ -56,6 +58,7 @@ def test_engagement_tiers(spark):
 
 
 def test_campaign_tiers_use_the_rounded_rate(spark):
+    # Made-up campaigns and members for the test.
     campaigns = spark.createDataFrame(
         [(f"701{i}", f"c{i}", "Email", "Completed", dt.date(2025, 1, 1), None, True, None, Decimal("10.00"),
           Decimal("2.01"), Decimal("5.00"), 0, None, None, T0, T0, False, T0) for i in range(5)],
