@@ -222,16 +222,21 @@ def ingest_campaign_member_extracts_job(spark: SparkSession, data_dir: str) -> D
     return load_object(spark, data_dir, "CampaignMember", store=store)
 
 
-def load_raw_layer(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
+def load_raw_layer(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None,
+                   store: TableStore | None = None, skip_loaded: bool = False) -> DataFrame:
     """Load every extract object into its raw table, each table written and committed on its own.
 
     Returns per object: files, rejected files, records loaded, ids upserted and table rows. An
     object's parsed records are kept for the two passes that read them (counts and the load).
+    With ``skip_loaded`` an object whose table is already committed in ``store`` is not loaded
+    again (a resumed run).
     """
     raw = RawLayer(spark, data_dir)
-    store = TableStore.for_source(spark, data_dir, "raw")
+    store = store or TableStore.for_source(spark, data_dir, "raw")
     rows = []
     for object_name, table in OBJECT_TABLES.items():
+        if skip_loaded and store.exists(table):
+            continue
         if object_name == "CampaignMember":
             records, verdicts = accepted_member_records(raw.extract_files)
             verdicts = verdicts.persist()

@@ -86,3 +86,18 @@ def test_anomaly_detection_flags_a_planted_spike(spark, sf0001):
     flagged = {(r["metric"]) for r in out.where(F.col("is_anomaly") & (F.col("extract_date") == F.lit("2025-07-15")
                                                                      .cast("date"))).collect()}
     assert "record_count" in flagged and "null_rate_Amount" in flagged
+
+
+def test_nightly_refresh_resumes_a_stopped_run(spark, sf0001):
+    import uuid
+
+    from salesgrid.plans.refresh import MARTS, run_root
+    from salesgrid.sources.store import TableStore
+
+    run_id = f"resume-{uuid.uuid4().hex[:8]}"
+    first = {r["table_name"]: r["row_count"] for r in refresh.nightly_refresh(spark, sf0001, run_id=run_id).collect()}
+    marts = TableStore(spark, f"{run_root(spark, sf0001, run_id)}/marts")
+    before = {m: marts.current_path(m) for m in MARTS}
+    again = {r["table_name"]: r["row_count"] for r in refresh.nightly_refresh(spark, sf0001, run_id=run_id).collect()}
+    assert again == first
+    assert {m: marts.current_path(m) for m in MARTS} == before
