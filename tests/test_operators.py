@@ -276,3 +276,24 @@ def test_hierarchy_with_two_cycles_and_long_hangers(spark):
         assert (got[node]["depth"], got[node]["root"]) == tree[node], node
         assert got[node]["descendants"] == desc[node], node
         assert got[node]["m_total"] == 2 * (desc[node] + 1), node
+
+
+def test_history_replay_resumes_after_a_stop(spark):
+    import tempfile
+
+    from salesgrid.plans.history_jobs import HistoryReplay
+
+    cfg = SnapshotConfig(unique_key=["id"], strategy="timestamp", updated_at="ts")
+    # Made-up source rows for three runs.
+    sources = [spark.createDataFrame([("a", "1", ts(1)), ("b", "1", ts(1))], H),
+               spark.createDataFrame([("a", "2", ts(2))], H),
+               spark.createDataFrame([("b", "3", ts(3)), ("c", "1", ts(3))], H)]
+    runs = [(ts(d + 1, 3), src) for d, src in enumerate(sources)]
+    stopped = tempfile.mkdtemp(prefix="salesgrid-replay-")
+    HistoryReplay(spark, stopped, cfg).replay(runs[:2])
+    resumed = HistoryReplay(spark, stopped, cfg)
+    assert len(resumed.completed_runs()) == 2
+    result = resumed.replay(runs)
+    fresh = HistoryReplay(spark, tempfile.mkdtemp(prefix="salesgrid-replay-"), cfg).replay(runs)
+    assert rows(result) == rows(fresh)
+    assert len(resumed.completed_runs()) == 3
