@@ -89,3 +89,35 @@ def latest_per_id(records: DataFrame, id_col: str = "id", changed_col: str = "la
 def member_rule_violation(lead: Column, contact: Column) -> Column:
     """True when a campaign member has both or neither of lead and contact."""
     return lead.isNull() == contact.isNull()
+
+
+def read_envelope_folder(spark, folder: str) -> DataFrame:
+    """Extract files delivered as JSON files under ``folder/<object>/<day>/<batch>-<page>.json``,
+    read as extract rows (file_name, object_name, extracted_at, page, body): one row per file,
+    the whole file as ``body``. ``extracted_at`` is the file's modification time (no zone) and the
+    object name comes from the folder (``opportunity`` -> ``Opportunity``)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    path = F.col("path")
+    obj = F.regexp_extract(path, r"/([^/]+)/[^/]+/[^/]+\.json$", 1)
+    object_name = (F.when(obj == "campaign_member", F.lit("CampaignMember"))
+                   .when(obj == "campaignmember", F.lit("CampaignMember"))
+                   .otherwise(F.initcap(obj)))
+    page = F.regexp_extract(path, r"-(\d+)\.json$", 1)
+    return (files.where(path.endswith(".json"))
+            .select(F.regexp_extract(path, r"(extract/.*|[^/]+/[^/]+/[^/]+\.json)$", 1).alias("file_name"),
+                    object_name.alias("object_name"),
+                    F.col("modificationTime").cast("timestamp_ntz").alias("extracted_at"),
+                    (F.when(page != "", page.cast("int") + 1)).alias("page"),
+                    F.col("content").cast("string").alias("body")))
+
+
+def read_json_lines_records(spark, folder: str, object_name: str) -> DataFrame:
+    """Records delivered as JSON Lines (one record per line) under ``folder``, shaped like
+    :func:`explode_records` output so they map and load the same way. Each file is split across
+    tasks by Spark like any text file, so large deliveries scale with the cluster."""
+    lines = spark.read.text(folder).where(F.length(F.trim("value")) > 0)
+    return lines.select(
+        F.input_file_name().alias("file_name"), F.lit(object_name).alias("object_name"),
+        F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
+        F.monotonically_increasing_id().alias("record_index"),
+        F.parse_json("value").alias("record")).withColumn("raw_data", F.to_json("record"))

@@ -109,3 +109,32 @@ def test_export_round_trip_is_exact(spark, sf0001):
     back = ex.object_records(files, "Opportunity", "opportunities").select(*EXPORT_COLUMNS)
     original = table.select(*EXPORT_COLUMNS)
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_envelope_folder_and_json_lines_sources(spark, sf0001):
+    import os
+    import tempfile
+
+    from salesgrid.schemas import raw_schema
+
+    files = spark.read.parquet(f"{sf0001}/extract_files.parquet").dropDuplicates(["file_name"])
+    base = tempfile.mkdtemp(prefix="salesgrid-envelopes-")
+    for r in files.where("object_name = 'Opportunity'").collect():
+        target = os.path.join(base, r["file_name"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as fh:
+            fh.write(r["body"])
+    landed = ex.read_envelope_folder(spark, base)
+    assert set(landed.select("object_name").distinct().toPandas()["object_name"]) == {"Opportunity"}
+    cols = [f.name for f in raw_schema("opportunities", with_loaded_at=False).fields]
+    from_folder = ex.object_records(landed, "Opportunity", "opportunities").select(*cols)
+    from_table = ex.object_records(files, "Opportunity", "opportunities").select(*cols)
+    assert from_folder.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_folder).count() == 0
+
+    lines_dir = tempfile.mkdtemp(prefix="salesgrid-jsonl-")
+    raw_json = [r["raw_data"] for r in ex.explode_records(files.where("object_name = 'Opportunity'")).collect()]
+    with open(os.path.join(lines_dir, "part.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(raw_json) + "\n")
+    from_lines = ex.map_records(ex.read_json_lines_records(spark, lines_dir, "Opportunity"),
+                                raw_schema("opportunities", with_loaded_at=False)).select(*cols)
+    assert from_lines.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_lines).count() == 0
