@@ -103,30 +103,31 @@ def publish_raw(spark: SparkSession, data_dir: str, table: str, df: DataFrame) -
 
 
 def extract_file_audit(extract_files: DataFrame) -> DataFrame:
-    """Per delivered file: deliveries, records, id problems, member-rule violations, acceptance."""
+    """Per delivered file: deliveries, records, id problems, member-rule violations, acceptance.
+
+    Each distinct file is parsed once; ``posexplode_outer`` keeps files without records, so file
+    and record counts come from the same pass.
+    """
     deliveries = extract_files.groupBy("file_name").agg(F.count(F.lit(1)).alias("deliveries"))
-    files = ex.envelope(ex.distinct_files(extract_files)).select(
+    parsed = ex.envelope(ex.distinct_files(extract_files))
+    recs = parsed.select(
         "file_name", "object_name", "extracted_at",
-        F.coalesce(F.array_size(F.expr("variant_get(envelope, '$.records', 'array<variant>')")), F.lit(0))
-        .cast("bigint").alias("records"),
-        F.expr("variant_get(envelope, '$.totalSize', 'bigint')").alias("declared_total"))
-    recs = ex.explode_records(ex.distinct_files(extract_files)).select(
-        "file_name", "object_name", ex.field_text("record", "Id").alias("rid"),
-        ex.field_text("record", "LeadId").alias("lead"), ex.field_text("record", "ContactId").alias("contact"))
-    per_file = recs.groupBy("file_name").agg(
-        F.count_if(F.col("rid").isNull()).alias("null_id_records"),
-        F.count_distinct("rid").alias("distinct_ids"),
-        F.count_if((F.col("object_name") == "CampaignMember")
-                   & ex.member_rule_violation(F.col("lead"), F.col("contact"))).alias("rule_violations"))
-    j = files.join(deliveries, "file_name").join(per_file, "file_name", "left")
-    null_ids = F.coalesce(F.col("null_id_records"), F.lit(0)).cast("bigint")
-    distinct_ids = F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("bigint")
-    violations = F.coalesce(F.col("rule_violations"), F.lit(0)).cast("bigint")
+        F.expr("variant_get(envelope, '$.totalSize', 'bigint')").alias("declared_total"),
+        F.posexplode_outer(F.expr("variant_get(envelope, '$.records', 'array<variant>')")).alias("pos", "record"))
+    rid = ex.field_text("record", "Id")
+    violation = (F.col("object_name") == "CampaignMember") & ex.member_rule_violation(
+        ex.field_text("record", "LeadId"), ex.field_text("record", "ContactId"))
+    per_file = recs.groupBy("file_name", "object_name", "extracted_at", "declared_total").agg(
+        F.count("pos").cast("bigint").alias("records"),
+        F.count_if(F.col("pos").isNotNull() & rid.isNull()).cast("bigint").alias("null_id_records"),
+        F.count_distinct(rid).cast("bigint").alias("distinct_ids"),
+        F.count_if(F.col("pos").isNotNull() & violation).cast("bigint").alias("rule_violations"))
+    j = per_file.join(deliveries, "file_name")
     return j.select("file_name", "object_name", "extracted_at", F.col("deliveries").cast("bigint").alias("deliveries"),
-                    "records", null_ids.alias("null_id_records"), distinct_ids.alias("distinct_ids"),
-                    (F.col("records") - null_ids - distinct_ids).alias("repeated_id_records"),
-                    violations.alias("rule_violations"), "declared_total",
-                    ((null_ids == 0) & (violations == 0)).alias("accepted"))
+                    "records", "null_id_records", "distinct_ids",
+                    (F.col("records") - F.col("null_id_records") - F.col("distinct_ids")).alias("repeated_id_records"),
+                    "rule_violations", "declared_total",
+                    ((F.col("null_id_records") == 0) & (F.col("rule_violations") == 0)).alias("accepted"))
 
 
 def parse_extract_records(extract_files: DataFrame) -> DataFrame:
