@@ -57,10 +57,17 @@ def file_verdicts(records: DataFrame, files: DataFrame) -> DataFrame:
                     F.when(missing + broken > 0, reason).alias("reason"))
 
 
-def accepted_member_records(extract_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records of accepted campaign-member files, per-file verdicts)."""
+def member_records(extract_files: DataFrame) -> DataFrame:
+    """All records of the distinct campaign-member files, typed as raw table columns."""
     files = ex.distinct_files(extract_files, "CampaignMember")
-    records = ex.map_records(ex.explode_records(files), raw_schema("campaign_members", with_loaded_at=False))
+    return ex.map_records(ex.explode_records(files), raw_schema("campaign_members", with_loaded_at=False))
+
+
+def accepted_member_records(extract_files: DataFrame, records: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(records of accepted campaign-member files, per-file verdicts); ``records`` may be the
+    already parsed records of the files."""
+    files = ex.distinct_files(extract_files, "CampaignMember")
+    records = records if records is not None else member_records(extract_files)
     verdicts = file_verdicts(records, files)
     accepted = records.join(verdicts.where("accepted").select("file_name"), "file_name", "left_semi")
     return accepted, verdicts
@@ -216,11 +223,17 @@ def ingest_account_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ingest_campaign_member_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine rejected member files with their reason, then upsert the accepted records.
+
+    The files are parsed once; the parsed records are kept for the verdicts and the load.
+    """
     raw = RawLayer(spark, data_dir)
-    _, verdicts = accepted_member_records(raw.extract_files)
     store = TableStore.for_source(spark, data_dir, "raw")
-    store.publish("quarantine/campaign_member_files", verdicts.where(~F.col("accepted")))
-    return load_object(spark, data_dir, "CampaignMember", store=store)
+    with staged(member_records(raw.extract_files)) as parsed:
+        accepted, verdicts = accepted_member_records(raw.extract_files, parsed)
+        store.publish("quarantine/campaign_member_files", verdicts.where(~F.col("accepted")))
+        batch = as_table_rows(ex.latest_per_id(accepted), "campaign_members")
+        return store.publish("campaign_members", upsert(raw.campaign_members, batch, "id"))
 
 
 def load_raw_layer(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None,
