@@ -2,7 +2,7 @@
 wherever a run's source row passes the strategy's change test against the previous runs, and
 ends where the next version of the key starts."""
 
-from salesgrid.plans.ingest_sql import latest_sql, typed_records_sql
+from salesgrid.plans.ingest_sql import typed_records_sql
 from salesgrid.schemas import raw_column_names
 
 _OPP_COLS = ", ".join(raw_column_names("opportunities", with_loaded_at=False))

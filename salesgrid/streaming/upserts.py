@@ -16,7 +16,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salesgrid.operators.incremental import merge
 from salesgrid.plans.ingest import as_table_rows
