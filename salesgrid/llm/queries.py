@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.llm import byte_bpe, fingerprints, packing, piece_counts, secrets
+from salesgrid.llm import byte_bpe, fingerprints, packing, piece_counts, pseudonyms, secrets, toxicity
 from salesgrid.sources.tables import read_table
 
 
@@ -48,3 +48,32 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = _tokenizer_file("byte_bpe_50k.json").decode()
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def labels_to_learn_from(labels: DataFrame) -> DataFrame:
+    """Four fifths of the labels, by a hash of the id; the others are held out to test on."""
+    return labels.where(_fifth("doc_id") != 0)
+
+
+def _fifth(name: str) -> Column:
+    return F.crc32(F.col(name).cast("string")) % 5
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, labels_to_learn_from(read_table(spark, data_dir, "labels")))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(_fifth("doc_id") == 0, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms of the same format."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, pseudonym_key())
+
+
+def pseudonym_key() -> bytes:
+    """The secret that pseudonyms depend on, from the environment; the fallback suits trial runs only."""
+    return os.environ.get("PSEUDONYM_KEY", "trial run").encode()
