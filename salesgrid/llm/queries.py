@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.llm import byte_bpe, fingerprints, packing, piece_counts, pseudonyms, secrets, toxicity
+from salesgrid.llm import byte_bpe, fingerprints, jaccard_join, packing, piece_counts, pseudonyms, secrets, toxicity
 from salesgrid.sources.tables import read_table
 
 
@@ -77,3 +77,9 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonym_key() -> bytes:
     """The secret that pseudonyms depend on, from the environment; the fallback suits trial runs only."""
     return os.environ.get("PSEUDONYM_KEY", "trial run").encode()
+
+
+def shingle_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    groups = jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.col("size").alias("n_shingles"), "component_id")

@@ -24,10 +24,10 @@ from salesgrid.llm.text_pieces import PieceMemory, blocks, split
 from salesgrid.llm.workers import map_batches, ship_package
 
 CONTEXTS = (5, 3, 1, 0)  # characters before the estimated one, longest first
-DISCOUNT = 0.75
+DISCOUNT = 0.9
 TRAINING_TEXTS = 8000
 BEGIN, END = "\x02", "\x03"
-CLEAR = 2.0  # log-likelihood ratio from which a word counts as a clear sign
+CLEAR = 3.0  # log-likelihood ratio from which a word counts as a clear sign
 
 
 def _steps(word: str) -> list[str]:
