@@ -179,9 +179,9 @@ class Pseudonyms:
         return (_PRIVATE if "@" in text else _NUMERIC).sub(new, text), count
 
 
-def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
-    """The rows of ``docs`` with personal data in ``text`` replaced and ``n_replaced`` added (an existing
-    column of that name is replaced). Null texts stay null with 0 replacements; other columns stay."""
+def pseudonymise(docs: DataFrame, key: bytes, name: str = "n_replaced") -> DataFrame:
+    """The rows of ``docs`` with personal data in ``text`` replaced and the number of replacements as column
+    ``name`` (replaced if it exists). Null texts stay null with 0 replacements; other columns stay."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("text string, n_replaced int")
@@ -191,5 +191,5 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
             yield pd.DataFrame([(None, 0) if t is None else pseudonyms.text(t) for t in texts],
                                columns=["text", "n_replaced"])
 
-    new = docs.withColumn("n_replaced", replaced("text"))
-    return new.withColumn("text", F.col("n_replaced.text")).withColumn("n_replaced", F.col("n_replaced.n_replaced"))
+    new = docs.withColumn(name, replaced("text"))
+    return new.withColumn("text", F.col(name)["text"]).withColumn(name, F.col(name)["n_replaced"])

@@ -21,7 +21,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.secret_report(read_table(spark, data_dir, "documents"))
 
 
-def _tokenizer_file(name: str) -> bytes:
+def tokenizer_file(name: str) -> bytes:
     """A public tokenizer's file from the folder that the environment names. Vocabularies have a fixed
     size and are sent to the executors whole."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
@@ -30,7 +30,7 @@ def _tokenizer_file(name: str) -> bytes:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as byte-level BPE ids, and what these decode to, as digests."""
-    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
     return byte_bpe.decode(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -39,13 +39,13 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of words and of greedy longest-match tokens of every document."""
-    vocabulary = _tokenizer_file("word_bpe_49k.json").decode()
+    vocabulary = tokenizer_file("word_bpe_49k.json").decode()
     return piece_counts.token_counts(read_table(spark, data_dir, "documents"), vocabulary)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
-    tokenizer = _tokenizer_file("byte_bpe_50k.json").decode()
+    tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

@@ -173,9 +173,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_TEXTS) -> Toxic
     return ToxicityModel(spelling, fit_curve(seen[:, :2], seen[:, 2]))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of ``docs`` with ``toxicity``, 0 to 1, from the whole ``text``; a null or empty text gets the
-    curve's value for no words. A column of that name is replaced."""
+def score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """The rows of ``docs`` with column ``name`` (replaced if it exists), 0 to 1, from the whole ``text``; a null
+    or empty text gets the curve's value for no words."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -185,4 +185,4 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in batches:
             yield pd.Series(np.concatenate([np.zeros(0), *(shared.value.scores(t, memory) for t in blocks(texts))]))
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return docs.withColumn(name, toxicity("text"))
