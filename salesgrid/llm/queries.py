@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.llm import byte_bpe, fingerprints, jaccard_join, packing, piece_counts, pseudonyms, secrets, toxicity
+from salesgrid.llm import byte_bpe, fingerprints, jaccard_join, packing, piece_counts, pseudonyms, secrets, toxicity, vector_groups
 from salesgrid.sources.tables import read_table
 
 
@@ -83,3 +83,8 @@ def shingle_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     groups = jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings that nearly coincide with others of their label."""
+    return vector_groups.near_duplicates(read_table(spark, data_dir, "embeddings"))
