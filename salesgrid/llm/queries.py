@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.llm import byte_bpe, fingerprints, jaccard_join, packing, piece_counts, pseudonyms, secrets, toxicity, vector_groups
+from salesgrid.llm import (byte_bpe, fingerprints, jaccard_join, language_model, packing, piece_counts, pseudonyms,
+                           secrets, toxicity, vector_groups)
 from salesgrid.sources.tables import read_table
 
 
@@ -88,3 +89,13 @@ def shingle_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings that nearly coincide with others of their label."""
     return vector_groups.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the four fifths that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fifth("doc_id") == 1, F.lit(False))
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
