@@ -144,7 +144,7 @@ def test_pseudonyms_keep_format_links_and_order_of_other_text(spark):
     text = "joe.x1@mail7.example.com +1 (017) 555-7713 4111 1111 1111 1111 97.51.17.173 2024-02-28 DE89 3704 0044 0532 0130 00"
     hidden, count = pseudonyms.Pseudonyms(b"k").text(text)
     assert count == 6 and not set(text.split()[:1] + ["555-7713", "97.51.17.173", "2024-02-28"]) & set(hidden.split())
-    assert pseudonyms.luhn_valid("".join(re.findall(r"\b\d{4} \d{4} \d{4} \d{4}\b", hidden)[0].split()))
+    assert pseudonyms.luhn_valid("".join(hidden.split()[4:8]))
     assert pseudonyms.Pseudonyms(b"k").text(f"again {text}")[0] == f"again {hidden}"
     assert pseudonyms.Pseudonyms(b"k").text("v1.2.3 on 2024-02-30, 300.1.1.1 and 12345")[1] == 0
     rows = spark.createDataFrame([(1, None), (2, ""), (3, text)], "n_replaced int, text string")
