@@ -140,30 +140,26 @@ def threshold(condition: str):
 class TestConfig:
     warn_if: str = "!= 0"
     error_if: str = "!= 0"
-    limit: int | None = None
     where: str | None = None
 
 
 def run_test(model: DataFrame, check, config: TestConfig = TestConfig(), store=None, name: str | None = None):
     """Apply ``config.where`` to the model, run ``check`` (model -> violations) and judge it.
 
-    With a ``store`` and ``name`` the violating rows are kept when the test fails. Returns the
-    verdict row as a one-row DataFrame.
+    With a ``store`` and ``name`` the violating rows are kept, none after a clean run, and then the
+    verdict, so a stored verdict always has its rows. Returns the verdict row as a one-row DataFrame.
     """
     filtered = model.where(config.where) if config.where else model
     violations = check(filtered)
-    result = verdict(violations, config)
-    if store is not None and name is not None:
-        result = store.publish(f"{name}_verdict", result)
-        if result.first()["failures"]:
-            store.publish(f"failures/{name}", violations)
-    return result
+    if store is None or name is None:
+        return verdict(violations, config)
+    kept = store.publish(f"failures/{name}", violations)
+    return store.publish(f"{name}_verdict", verdict(kept, config))
 
 
 def verdict(violations: DataFrame, config: TestConfig = TestConfig()) -> DataFrame:
-    """One row: ``failures`` (violating rows, after an optional limit), ``should_warn``, ``should_error``."""
-    rows = violations.limit(config.limit) if config.limit is not None else violations
-    counted = rows.agg(F.count(F.lit(1)).alias("failures"))
+    """One row: ``failures`` (all violating rows), ``should_warn``, ``should_error``."""
+    counted = violations.agg(F.count(F.lit(1)).alias("failures"))
     failures = F.col("failures")
     return counted.select(failures, threshold(config.warn_if)(failures).alias("should_warn"),
                           threshold(config.error_if)(failures).alias("should_error"))

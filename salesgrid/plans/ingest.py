@@ -308,5 +308,6 @@ def export_opportunities_as_extract_job(spark: SparkSession, data_dir: str) -> D
     envelopes = export_as_extract(RawLayer(spark, data_dir).opportunities, EXPORT_COLUMNS)
     store = TableStore.for_source(spark, data_dir, "exports")
     published = store.publish("opportunities_envelopes", envelopes)
-    write_envelopes(published, store.current_path("opportunities_envelopes") + "_json")
+    version = store.current_path("opportunities_envelopes").rsplit("/", 1)[1]
+    write_envelopes(published, f"{store.root}/json/opportunities/{version}")
     return published

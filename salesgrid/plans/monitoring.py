@@ -32,8 +32,11 @@ def _rate(cond: Column) -> Column:
 
 
 def load_measures(extract_files: DataFrame) -> DataFrame:
-    """(object_name, extract_date, metric, value) for every load."""
-    recs = ex.explode_records(ex.distinct_files(extract_files)).withColumn("extract_date", F.to_date("extracted_at"))
+    """(object_name, extract_date, metric, value) for every load. A load that delivered files without any
+    record has a record count of 0 and no other measure."""
+    files = ex.distinct_files(extract_files)
+    recs = ex.explode_records(files).withColumn("extract_date", F.to_date("extracted_at"))
+    loads = extract_files.select("object_name", F.to_date("extracted_at").alias("extract_date")).distinct()
     parts = []
     for obj, fields in WATCHED_FIELDS.items():
         r = recs.where(F.col("object_name") == obj)
@@ -45,11 +48,13 @@ def load_measures(extract_files: DataFrame) -> DataFrame:
                      _rate(ex.typed_field("record", "IsWon", "boolean")).alias("won_share")]
         if obj == "CampaignMember":
             aggs += [_rate(ex.typed_field("record", "HasResponded", "boolean")).alias("response_share")]
-        wide = r.groupBy("object_name", "extract_date").agg(*aggs)
+        wide = (loads.where(F.col("object_name") == obj)
+                .join(r.groupBy("object_name", "extract_date").agg(*aggs), ["object_name", "extract_date"], "left")
+                .fillna(0.0, ["record_count"]))
         metrics = [c for c in wide.columns if c not in ("object_name", "extract_date")]
         parts.append(wide.select("object_name", "extract_date", F.explode(F.array(*[
             F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics
-        ])).alias("m")).select("object_name", "extract_date", "m.metric", "m.value"))
+        ])).alias("m")).where("m.metric = 'record_count' or m.value is not null").select("object_name", "extract_date", "m.metric", "m.value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

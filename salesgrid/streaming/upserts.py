@@ -50,31 +50,22 @@ def upsert_micro_batch(store: TableStore, table: str, extract_rows: DataFrame, o
 
 def stream_extract_upserts(spark: SparkSession, landing_dir: str, base_table: DataFrame, store: TableStore,
                            checkpoint_dir: str, object_name: str = "Opportunity", table: str = "opportunities",
-                           load_time: dt.datetime | None = None, files_per_batch: int = 1,
-                           max_batches: int | None = None) -> DataFrame:
+                           load_time: dt.datetime | None = None, files_per_batch: int = 1) -> DataFrame:
     """Stream landed extract rows into ``table`` in landing order and return the table state.
 
-    The table starts as ``base_table`` the first time. ``max_batches`` stops the query after that
-    many micro-batches (it can then be restarted from ``checkpoint_dir``).
+    The table starts as ``base_table`` the first time. All landed files are applied; a stopped query
+    goes on from ``checkpoint_dir``.
     """
     if not store.exists(table):
         store.publish(table, base_table.select(*raw_column_names(table)))
     rows = (spark.readStream.schema(EXTRACT_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir).where(F.col("object_name") == object_name))
-    done = {"batches": 0}
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
         upsert_micro_batch(store, table, batch_df, object_name, load_time)
-        done["batches"] += 1
-
-    query = (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    if max_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and done["batches"] < max_batches:
-            query.awaitTermination(0.2)
-        query.stop()
+
+    (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
     return store.read(table)
 
 
@@ -92,24 +83,16 @@ def response_counts(members: DataFrame) -> DataFrame:
 
 
 def stream_campaign_response_counts(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint_dir: str,
-                                    files_per_batch: int = 1, max_batches: int | None = None) -> DataFrame:
+                                    files_per_batch: int = 1) -> DataFrame:
     """Keep response counts per campaign while members land; return the latest published counts."""
     members = (spark.readStream.schema(CAMPAIGN_MEMBER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
                .parquet(landing_dir))
-    done = {"batches": 0}
 
     def publish(counts: DataFrame, batch_id: int) -> None:
         store.publish("campaign_response_counts", counts)
-        done["batches"] += 1
-
-    query = (response_counts(members).writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    if max_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and done["batches"] < max_batches:
-            query.awaitTermination(0.2)
-        query.stop()
+
+    (response_counts(members).writeStream.outputMode("complete").foreachBatch(publish)
+      .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination())
     return store.read("campaign_response_counts").select(
         "campaign_id", F.col("members").cast("bigint"), F.col("responded").cast("bigint"),
         F.col("contact_members").cast("bigint"), F.col("lead_members").cast("bigint"), "last_member_created")

@@ -75,7 +75,8 @@ def test_seed_reload_keeps_schema_unless_full_refresh(spark):
     write_csv_seed(spark.createDataFrame([("a", "1")], "k string, n string"), f"{base}/v1")
     load_csv_seed(spark, f"{base}/v1", {"n": "int"}, store, "s")
     write_csv_seed(spark.createDataFrame([("b", "2", "x")], "k string, n string, extra string"), f"{base}/v2")
-    reloaded = load_csv_seed(spark, f"{base}/v2", {}, store, "s")
-    assert reloaded.columns == ["k", "n"] and dict(reloaded.dtypes)["n"] == "int" and reloaded.count() == 1
+    with pytest.raises(ValueError, match="extra"):
+        load_csv_seed(spark, f"{base}/v2", {}, store, "s")
+    assert store.read("s").schema["n"].dataType.simpleString() == "int"
     refreshed = load_csv_seed(spark, f"{base}/v2", {}, store, "s", full_refresh=True)
     assert refreshed.columns == ["k", "n", "extra"] and dict(refreshed.dtypes)["n"] == "string"

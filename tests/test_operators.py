@@ -163,7 +163,6 @@ def test_verdict_thresholds(spark):
     v = spark.range(7)
     r = q.verdict(v, q.TestConfig(warn_if="> 0", error_if="> 100")).first()
     assert (r["failures"], r["should_warn"], r["should_error"]) == (7, True, False)
-    assert q.verdict(v, q.TestConfig(limit=3)).first()["failures"] == 3
     with pytest.raises(ValueError):
         q.threshold("more than 3")
 
