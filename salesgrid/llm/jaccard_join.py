@@ -5,8 +5,8 @@
 2. Documents that meet at a prefix n-gram are compared only if their sizes (length filter) and the places
    of the n-gram (positional filter) allow enough overlap. Before two sets are intersected, the sizes of
    their parts on either side of a pivot are (suffix filter).
-3. A group of near copies meets at many n-grams. Each document is first compared with one centre per
-   n-gram; afterwards only pairs that aren't connected yet are. That finds the same groups as comparing
+3. A group of near copies meets at many n-grams. Each document is first compared with one centre, an
+   earlier document; afterwards only pairs that aren't connected yet are. That finds the same groups as comparing
    all pairs, without listing the pairs within a group.
 
 N-grams and sets are handled as 64-bit hashes. Equal sets are one node from the start.
@@ -241,8 +241,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     met = _with_centres(postings, "gram", "salt").checkpoint()
     split = met.where("salt > 0").select("gram").distinct()
     centres = _with_centres(met.where("node = c_node").join(split, "gram").withColumn("salt", F.lit(0)), "gram")
+    # Each node is first compared with the centre that it meets most often. A centre comes before its nodes in
+    # order of size, so these links join a group of near copies with at most one link a node.
     apart = F.col("node") != F.col("c_node")
     first = (met.union(centres).where(apart & _possible(*map(F.col, ("size", "place", "c_size", "c_place"))))
+             .groupBy("node", "c_node").count()
+             .groupBy("node").agg(F.max_by("c_node", F.struct("count", "c_node")).alias("c_node"))
              .select(F.least("node", "c_node").alias("a"), F.greatest("node", "c_node").alias("b")).distinct().checkpoint())
     links = _similar(docs, first).checkpoint()
     groups = components(links)
