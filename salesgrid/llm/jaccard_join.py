@@ -6,8 +6,8 @@
    of the n-gram (positional filter) allow enough overlap. Before two sets are intersected, the sizes of
    their parts on either side of a pivot are (suffix filter).
 3. A group of near copies meets at many n-grams. Each document is first compared with one centre, an
-   earlier document; afterwards only pairs that aren't connected yet are. That finds the same groups as comparing
-   all pairs, without listing the pairs within a group.
+   earlier document, then with its neighbours in order of size, and at last all pairs that aren't connected yet
+   are compared. That finds the same groups as comparing all pairs, without listing the pairs within a group.
 
 N-grams and sets are handled as 64-bit hashes. Equal sets are one node from the start.
 """
@@ -31,6 +31,7 @@ GRAM = 5
 PERCENT = 80
 SLOTS = 1 << 20  # of the frequency table, which therefore has a fixed size
 CROWDED = 100_000  # documents of an n-gram that one task compares with the same centre, about
+NEIGHBOURS = 16  # of the same n-gram that a document is compared with in one go while many pairs are left
 
 
 def gram_sets(texts: list[str]) -> list[np.ndarray]:
@@ -140,13 +141,16 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
 
 def _with_centres(postings: DataFrame, *dealt_by: str) -> DataFrame:
-    """Postings of n-grams that several nodes share, each with a centre: the n-gram's first node by size that
-    is large enough for a similarity. A task reads its postings in order and holds a batch at a time."""
+    """Postings of n-grams that nodes of similar sizes share, each with a centre: the n-gram's first node by size
+    that is large enough for a similarity. A node that is too far from the next smaller and the next larger one
+    is too far from all; only for dealt n-grams (salt > 0) these may be in another task. A posting's rank counts the n-gram's nodes in that order. A task reads its
+    postings in order and holds a batch at a time."""
     names = ["gram", "salt", "size", "node", "place"]
+    added = ["rank", "c_size", "c_node", "c_place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.zeros((5, 0), np.int64)  # the last row given out, and one that waits for its successor
-        given, group, centre = 0, None, (0, 0, 0)
+        given, group, rank, centre = 0, None, 0, (0, 0, 0)
         for batch in itertools.chain(batches, [None]):
             if batch is not None:
                 new = [c.to_numpy().astype(np.int64) for c in batch.columns]
@@ -155,23 +159,24 @@ def _with_centres(postings: DataFrame, *dealt_by: str) -> DataFrame:
                 continue
             repeated = np.r_[False, (rows[:4, 1:] == rows[:4, :-1]).all(axis=0)]
             rows = rows[:, ~repeated]
-            same = np.r_[False, (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)]
-            shared = same | np.r_[same[1:], False]
+            near = np.r_[False, (rows[:2, 1:] == rows[:2, :-1]).all(axis=0) & (rows[2, :-1] * 100 >= PERCENT * rows[2, 1:])]
+            shared = near | np.r_[near[1:], False] | (rows[1] > 0)
             end = rows.shape[1] - (batch is not None)
             give = given + np.flatnonzero(shared[given:end])
-            centres = np.empty((len(give), 3), np.int64)
+            centres = np.empty((len(give), 4), np.int64)
             for k, (gram, salt, size, node, place) in enumerate(rows[:, give].T.tolist()):
-                if (gram, salt) != group or centre[0] * 100 < PERCENT * size:
+                rank = rank + 1 if (gram, salt) == group else 0
+                if not rank or centre[0] * 100 < PERCENT * size:
                     group, centre = (gram, salt), (size, node, place)
-                centres[k] = centre
+                centres[k] = (rank, *centre)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows[:, give], *np.ascontiguousarray(centres.T))],
-                                             [*names, "c_size", "c_node", "c_place"])
+                                             [*names, *added])
             given = min(1, end)
             rows = rows[:, max(end - 1, 0):]
 
     ordered = (postings.select(*[F.col(c).cast("long") for c in names]).repartition(*dealt_by)
                .sortWithinPartitions("gram", "salt", "size", "node"))
-    return map_batches(ordered, run, ", ".join(f"{c} bigint" for c in [*names, "c_size", "c_node", "c_place"]))
+    return map_batches(ordered, run, ", ".join(f"{c} bigint" for c in [*names, *added]))
 
 
 def _possible(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
@@ -180,9 +185,9 @@ def _possible(size: Column, place: Column, other_size: Column, other_place: Colu
             & (F.least(size - place, other_size - other_place) >= needed_overlap(size, other_size)))
 
 
-def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are alike enough; each pair is verified once."""
-    wanted = docs.sparkSession.sparkContext.broadcast(_members(pairs.select(F.explode(F.array("a", "b")))))
+def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, grams): the whole sets of the given nodes."""
+    wanted = docs.sparkSession.sparkContext.broadcast(_members(nodes))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -194,17 +199,20 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(new, pa.int64()), pa.array([found[n].tobytes() for n in new], pa.binary())], ["node", "grams"])
 
+    return (map_batches(docs.select("text"), sets, "node bigint, grams binary").join(nodes, "node", "left_semi")
+            .groupBy("node").agg(F.first("grams").alias("grams")))
+
+
+def _similar(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are alike enough."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = [similar_sets(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
                      for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    grams = (map_batches(docs.select("text"), sets, "node bigint, grams binary").join(needed, "node")
-             .groupBy("node").agg(F.first("grams").alias("grams")).checkpoint())
-    both = (pairs.join(grams.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-            .join(grams.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"))
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"))
     return map_batches(both.select("a", "b", "x", "y"), verify, "a bigint, b bigint")
 
 
@@ -237,7 +245,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # An n-gram of very many prefixes is dealt to several tasks, whose centres then meet.
     postings = (signed.where("prefix is not null").select("node", "size", F.posexplode("prefix").alias("place", "gram"))
                 .join(F.broadcast(_crowded(docs, frequencies)), F.pmod("gram", F.lit(SLOTS)) == F.col("slot"), "left")
-                .withColumn("salt", F.coalesce(F.pmod("node", "deals"), F.lit(0))))
+                .withColumn("salt", F.coalesce(F.pmod("node", "deals") + 1, F.lit(0))))
     met = _with_centres(postings, "gram", "salt").checkpoint()
     split = met.where("salt > 0").select("gram").distinct()
     centres = _with_centres(met.where("node = c_node").join(split, "gram").withColumn("salt", F.lit(0)), "gram")
@@ -248,13 +256,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
              .groupBy("node", "c_node").count()
              .groupBy("node").agg(F.max_by("c_node", F.struct("count", "c_node")).alias("c_node"))
              .select(F.least("node", "c_node").alias("a"), F.greatest("node", "c_node").alias("b")).distinct().checkpoint())
-    links = _similar(docs, first).checkpoint()
+    sets = _sets_of(docs, met.select("node").distinct()).checkpoint()
+    tried, links = first, _similar(sets, first).checkpoint()
     groups = components(links)
 
-    rest = _unconnected(met, groups).join(first, ["a", "b"], "left_anti").checkpoint()
-    if not rest.isEmpty():
-        links = links.union(_similar(docs, rest))
-        groups = components(links)
+    near = NEIGHBOURS
+    while True:
+        mixed = _mixed(met, groups).checkpoint()
+        many = _many_pairs(mixed)
+        pairs = _neighbours(mixed, near) if many and near else _unconnected(mixed)
+        pairs = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
+        new = _similar(sets, pairs).checkpoint()
+        found = not new.isEmpty()
+        if found:
+            links = links.union(new)
+            groups = components(links)
+        if not many or not near:
+            break
+        tried = tried.union(pairs)
+        near = near * NEIGHBOURS if found else 0
     rooted = (signed.select("doc_id", "node", "size").join(groups, "node", "left")
               .withColumn("root", F.when(F.col("size") > 0, F.coalesce("root", "node"))))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
@@ -271,16 +291,42 @@ def _crowded(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
         [(int(s), int(frequencies[s] // limit) + 1) for s in slots], "slot bigint, deals bigint")
 
 
-def _unconnected(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Possible pairs (a, b) that meet at an n-gram and lie in different groups. At each n-gram, the members of
-    its largest group needn't be compared with each other, so one side leaves that group out."""
-    rooted = (met.select("gram", "node", "size", "place").join(groups, "node", "left")
+def _mixed(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of n-grams that nodes of different groups share, with the node's group (root) and the
+    n-gram's largest one."""
+    rooted = (met.select("gram", "salt", "rank", "node", "size", "place").join(groups, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     largest = (rooted.groupBy("gram", "root").count().groupBy("gram")
                .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots"))
                .where("roots > 1").drop("roots"))
-    mixed = rooted.join(largest, "gram")
-    x, y = mixed.where("root != largest").alias("x"), mixed.alias("y")
-    fits = _possible(*map(F.col, ("x.size", "x.place", "y.size", "y.place")))
-    return (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.root") != F.col("y.root")) & fits)
+    return rooted.join(largest, "gram")
+
+
+def _many_pairs(mixed: DataFrame) -> bool:
+    """Whether comparing all that isn't connected could take far more pairs than there are postings."""
+    counts = mixed.groupBy("gram").agg(F.count("*").alias("n"), F.count_if(F.col("root") != F.col("largest")).alias("others"))
+    pairs, postings = counts.agg(F.sum(F.col("n").cast("double") * F.col("others")), F.sum("n")).first()
+    return (pairs or 0) > NEIGHBOURS * (postings or 0)
+
+
+def _pairs(x: DataFrame, y: DataFrame, *on: str, also: str = "true") -> DataFrame:
+    """Possible pairs (a, b) of x and y that meet at an n-gram and lie in different groups."""
+    x, y = x.alias("x"), y.alias("y")
+    fits = _possible(*map(F.col, ("x.size", "x.place", "y.size", "y.place"))) & (F.col("x.root") != F.col("y.root"))
+    for name in on:
+        fits &= F.col(f"x.{name}") == F.col(f"y.{name}")
+    return (x.join(y, fits & F.expr(also))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+
+
+def _neighbours(mixed: DataFrame, near: int) -> DataFrame:
+    """The possible pairs whose ranks at an n-gram are at most so far apart."""
+    block = F.floor(F.col("rank") / near)
+    return _pairs(mixed.withColumn("block", F.explode(F.array(block, block + 1))), mixed.withColumn("block", block),
+                  "gram", "salt", "block", also=f"y.rank > x.rank and y.rank - x.rank <= {near}")
+
+
+def _unconnected(mixed: DataFrame) -> DataFrame:
+    """All possible pairs. At each n-gram, the members of its largest group needn't be compared with each
+    other, so one side leaves that group out."""
+    return _pairs(mixed.where("root != largest"), mixed, "gram")

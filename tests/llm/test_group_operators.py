@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from salesgrid.llm import components, jaccard_join, vector_groups
 
@@ -24,7 +25,11 @@ def test_components_of_chains_and_rings(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100, 200: 150, 150: 150}
 
 
-def test_jaccard_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("crowded, neighbours", [(100_000, 16), (3, 2)])
+def test_jaccard_groups_equal_brute_force(spark, monkeypatch, crowded, neighbours):
+    """The small settings deal n-grams to several tasks and compare neighbours in several goes."""
+    monkeypatch.setattr(jaccard_join, "CROWDED", crowded)
+    monkeypatch.setattr(jaccard_join, "NEIGHBOURS", neighbours)
     draw = random.Random(3)
     texts = [None, "", " \n", "one two", "one two", "ONE two"]
     for _ in range(12):  # families of edited copies, long enough for chains of links
