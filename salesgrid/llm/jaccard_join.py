@@ -31,6 +31,7 @@ GRAM = 5
 PERCENT = 80
 SLOTS = 1 << 20  # of the frequency table, which therefore has a fixed size
 CROWDED = 100_000  # documents of an n-gram that one task compares with the same centre, about
+FEW_PAIRS = 500_000  # pairs of 16 bytes that are broadcast at most
 NEIGHBOURS = 16  # of the same n-gram that a document is compared with in one go while many pairs are left
 
 
@@ -185,6 +186,17 @@ def _possible(size: Column, place: Column, other_size: Column, other_place: Colu
             & (F.least(size - place, other_size - other_place) >= needed_overlap(size, other_size)))
 
 
+def _pack(grams: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, which keep the order and are enough to compare two sets."""
+    return (grams >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    grams = np.zeros((len(packed) // 6, 8), np.uint8)
+    grams[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return grams.view("<u8").ravel()
+
+
 def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, grams): the whole sets of the given nodes."""
     wanted = docs.sparkSession.sparkContext.broadcast(_members(nodes))
@@ -197,22 +209,27 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 new = [n for n in found if n not in seen and wanted.value[n % SLOTS]]
                 seen.update(new)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(new, pa.int64()), pa.array([found[n].tobytes() for n in new], pa.binary())], ["node", "grams"])
+                    pa.array(new, pa.int64()), pa.array([_pack(found[n]) for n in new], pa.binary())], ["node", "grams"])
 
     return (map_batches(docs.select("text"), sets, "node bigint, grams binary").join(nodes, "node", "left_semi")
             .groupBy("node").agg(F.first("grams").alias("grams")))
 
 
 def _similar(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are alike enough."""
+    """The pairs (a, b) of nodes whose sets are alike enough. Few pairs are sent to the sets, so that only the sets
+    they need are shuffled; many are shuffled with them."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = [similar_sets(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
+            alike = [similar_sets(_unpack(x), _unpack(y))
                      for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"))
+    left = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
+    right = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
+    if pairs.count() <= FEW_PAIRS:
+        right = right.join(F.broadcast(pairs.select("b").distinct()), "b", "left_semi")
+        pairs = F.broadcast(pairs)
+    both = left.join(pairs, "a").join(right, "b")
     return map_batches(both.select("a", "b", "x", "y"), verify, "a bigint, b bigint")
 
 
@@ -241,7 +258,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Texts without words (null, empty or blank) have size 0 and link with nothing. Repeated rows are one group."""
     ensure_checkpoint_dir(docs.sparkSession)
     frequencies = gram_frequencies(docs)
-    signed = prefixes(docs, frequencies).checkpoint()
+    signed = prefixes(docs, frequencies)  # worked out twice: stored prefixes take much room
     # An n-gram of very many prefixes is dealt to several tasks, whose centres then meet.
     postings = (signed.where("prefix is not null").select("node", "size", F.posexplode("prefix").alias("place", "gram"))
                 .join(F.broadcast(_crowded(docs, frequencies)), F.pmod("gram", F.lit(SLOTS)) == F.col("slot"), "left")
@@ -275,7 +292,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             break
         tried = tried.union(pairs)
         near = near * NEIGHBOURS if found else 0
-    rooted = (signed.select("doc_id", "node", "size").join(groups, "node", "left")
+    rooted = (signed.select("doc_id", "node", "size").checkpoint().join(groups, "node", "left")
               .withColumn("root", F.when(F.col("size") > 0, F.coalesce("root", "node"))))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return rooted.join(least, "root", "left").select(
