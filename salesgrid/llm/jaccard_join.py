@@ -9,7 +9,8 @@
    earlier document, then with its neighbours in order of size, and at last all pairs that aren't connected yet
    are compared. That finds the same groups as comparing all pairs, without listing the pairs within a group.
 
-N-grams and sets are handled as 64-bit hashes. Equal sets are one node from the start.
+N-grams and sets are handled as 64-bit hashes, of which 48 bits are kept to compare two sets. Equal sets are one
+node from the start.
 """
 
 from __future__ import annotations
