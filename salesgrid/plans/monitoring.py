@@ -10,9 +10,12 @@ the baseline for context.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesgrid.functions.dates import ntz
 from salesgrid.sources import extracts as ex
 from salesgrid.sources.tables import RawLayer
 
@@ -104,6 +107,25 @@ def distribution_anomalies(extract_files: DataFrame, opportunities: DataFrame, c
                     F.coalesce(F.abs(z) > Z_THRESHOLD, F.lit(False)).alias("is_anomaly"))
 
 
+def extract_freshness(extract_files: DataFrame, now: dt.datetime = dt.datetime(2025, 7, 1, 2)) -> DataFrame:
+    """Per delivered object its latest delivery, the latest one with records, and the latest change in the records.
+
+    Only maxima are taken, so a file that is delivered again changes nothing and needs no removal."""
+    files = ex.envelope(extract_files).select(
+        "object_name", "extracted_at", F.expr("variant_get(envelope, '$.records', 'array<variant>')").alias("records"))
+    changed = F.transform("records", lambda r: ex.typed_field(r, "LastModifiedDate", "timestamp_ntz"))
+    latest = files.groupBy("object_name").agg(
+        F.max("extracted_at").alias("last_delivery_at"),
+        F.max(F.when(F.size("records") > 0, F.col("extracted_at"))).alias("max_loaded_at"),
+        F.max(F.array_max(changed)).alias("max_changed_at"))
+    return latest.withColumn("snapshotted_at", ntz(now)).withColumn(
+        "age_seconds", F.timestamp_diff("SECOND", F.col("max_loaded_at"), F.col("snapshotted_at")))
+
+
+def extract_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract_freshness(RawLayer(spark, data_dir).extract_files)
+
+
 def distribution_anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(spark, data_dir)
     return distribution_anomalies(raw.extract_files, raw.opportunities, raw.campaign_members)

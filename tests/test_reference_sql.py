@@ -4,10 +4,12 @@ smallest scale and on the folder of odd rows (NULLs, repeated rows and repeated
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from salesgrid.plans import (analytics, analytics_sql, history_jobs, history_sql, incremental_jobs, ingest,
-                             ingest_sql, quality_jobs, quality_sql, records, star_jobs, star_sql)
+from salesgrid.plans import (analytics, analytics_sql, dimensions, history_jobs, history_sql, incremental_jobs, ingest,
+                             ingest_sql, monitoring, quality_jobs, quality_sql, records, revenue, revenue_sql, star_jobs,
+                             star_sql)
 
 CASES = {
     "stg_leads": (star_jobs.stg_leads_job, star_sql.STG_LEADS_SQL),
@@ -116,11 +118,17 @@ CASES = {
     "lead_history_invalidate_deletes": (history_jobs.lead_history_invalidate_deletes_job,
                                         history_sql.LEAD_HISTORY_INVALIDATE_DELETES_SQL),
     "lead_history_tombstones": (history_jobs.lead_history_tombstones_job, history_sql.LEAD_HISTORY_TOMBSTONES_SQL),
+    "product_price_dim": (dimensions.product_price_dim_job, revenue_sql.PRODUCT_PRICE_DIM_SQL),
+    "holiday_calendar": (dimensions.holiday_calendar_job, revenue_sql.HOLIDAY_CALENDAR_SQL),
+    "extract_freshness": (monitoring.extract_freshness_job, revenue_sql.EXTRACT_FRESHNESS_SQL),
+    "account_revenue_cohorts": (revenue.account_revenue_cohorts_job, revenue_sql.ACCOUNT_REVENUE_COHORTS_SQL),
+    "deal_stage_stays": (revenue.deal_stage_stays_job, revenue_sql.DEAL_STAGE_STAYS_SQL),
+    "pipeline_snapshot": (revenue.pipeline_snapshot_job, revenue_sql.PIPELINE_SNAPSHOT_SQL),
 }
 
 # Replays of 31 runs are compared on one folder only, to keep the suite quick.
 SLOW = {"snapshot_opportunities_timestamp", "snapshot_accounts_check", "daily_deal_state", "weekly_open_value_trend",
-        "account_version_at_close"}
+        "account_version_at_close", "deal_stage_stays", "pipeline_snapshot"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -133,3 +141,9 @@ def test_matches_reference_sql_smallest_scale(spark, sf0001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_campaign_revenue_attribution(spark, sf001):
+    got = revenue.campaign_revenue_attribution_job(spark, sf001)
+    rounded = got.withColumn("attributed_revenue", F.round("attributed_revenue", 2))
+    assert assert_same_rows(rounded, sf001, revenue_sql.CAMPAIGN_REVENUE_ATTRIBUTION_SQL) > 0
