@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesgrid.session import ensure_checkpoint_dir
+from salesgrid.llm.stored import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -13,10 +13,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two steps that turn the links into stars: each node's larger neighbours are tied to its
     smallest neighbour, then its smaller ones are. Both keep what is connected, need one grouped minimum and
-    one join, and never gather a node's links; a few rounds suffice. Rounds are checkpointed."""
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = (links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-             .distinct().checkpoint())
+    one join, and never gather a node's links; a few rounds suffice. Each round is stored."""
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
@@ -27,8 +25,8 @@ def components(links: DataFrame) -> DataFrame:
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        edges = (edges.join(least, "u").select(F.explode(F.array(
+        edges = stored(edges.join(least, "u").select(F.explode(F.array(
             F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-            .select("e.u", "e.v").where("u != v").distinct().checkpoint())
+            .select("e.u", "e.v").where("u != v").distinct())
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
         edges.select("v", F.col("v").alias("root")).distinct())

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesgrid.llm.components import components
+from salesgrid.llm.stored import stored
 from salesgrid.llm.text_pieces import blocks, mix, ragged, words
 from salesgrid.llm.workers import map_batches
-from salesgrid.session import ensure_checkpoint_dir
 
 GRAM = 5
 PERCENT = 80
@@ -257,34 +257,33 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     smallest doc_id among the documents that links reach, its own included.
 
     Texts without words (null, empty or blank) have size 0 and link with nothing. Repeated rows are one group."""
-    ensure_checkpoint_dir(docs.sparkSession)
     frequencies = gram_frequencies(docs)
     signed = prefixes(docs, frequencies)  # worked out twice: stored prefixes take much room
     # An n-gram of very many prefixes is dealt to several tasks, whose centres then meet.
     postings = (signed.where("prefix is not null").select("node", "size", F.posexplode("prefix").alias("place", "gram"))
                 .join(F.broadcast(_crowded(docs, frequencies)), F.pmod("gram", F.lit(SLOTS)) == F.col("slot"), "left")
                 .withColumn("salt", F.coalesce(F.pmod("node", "deals") + 1, F.lit(0))))
-    met = _with_centres(postings, "gram", "salt").checkpoint()
+    met = stored(_with_centres(postings, "gram", "salt"))
     split = met.where("salt > 0").select("gram").distinct()
     centres = _with_centres(met.where("node = c_node").join(split, "gram").withColumn("salt", F.lit(0)), "gram")
     # Each node is first compared with the centre that it meets most often. A centre comes before its nodes in
     # order of size, so these links join a group of near copies with at most one link a node.
     apart = F.col("node") != F.col("c_node")
-    first = (met.union(centres).where(apart & _possible(*map(F.col, ("size", "place", "c_size", "c_place"))))
+    first = stored(met.union(centres).where(apart & _possible(*map(F.col, ("size", "place", "c_size", "c_place"))))
              .groupBy("node", "c_node").count()
              .groupBy("node").agg(F.max_by("c_node", F.struct("count", "c_node")).alias("c_node"))
-             .select(F.least("node", "c_node").alias("a"), F.greatest("node", "c_node").alias("b")).distinct().checkpoint())
-    sets = _sets_of(docs, met.select("node").distinct()).checkpoint()
-    tried, links = first, _similar(sets, first).checkpoint()
+             .select(F.least("node", "c_node").alias("a"), F.greatest("node", "c_node").alias("b")).distinct())
+    sets = stored(_sets_of(docs, met.select("node").distinct()))
+    tried, links = first, stored(_similar(sets, first))
     groups = components(links)
 
     near = NEIGHBOURS
     while True:
-        mixed = _mixed(met, groups).checkpoint()
+        mixed = stored(_mixed(met, groups))
         many = _many_pairs(mixed)
         pairs = _neighbours(mixed, near) if many and near else _unconnected(mixed)
-        pairs = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
-        new = _similar(sets, pairs).checkpoint()
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
+        new = stored(_similar(sets, pairs))
         found = not new.isEmpty()
         if found:
             links = links.union(new)
@@ -293,7 +292,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             break
         tried = tried.union(pairs)
         near = near * NEIGHBOURS if found else 0
-    rooted = (signed.select("doc_id", "node", "size").checkpoint().join(groups, "node", "left")
+    rooted = (stored(signed.select("doc_id", "node", "size")).join(groups, "node", "left")
               .withColumn("root", F.when(F.col("size") > 0, F.coalesce("root", "node"))))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return rooted.join(least, "root", "left").select(
