@@ -38,11 +38,34 @@ _PATTERNS = {
     "ipv4": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<![\d+])\d{3}|(?<=[ .-])\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\w)"
-             r"|(?<!\w)\+\d{7,15}(?!\w)",
 }
-_PRIVATE = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
-_NUMERIC = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items() if kind != "email"))
+
+
+def _phone_pattern() -> str:
+    """Phone numbers: the usual national groupings first, as they show where a number ends, then 7 to 15 digits
+    in any grouping after a + or a leading 0. These go on over blanks, but not into another candidate."""
+    blank = r" \u00a0\u202f"
+    gap, wide = rf"[{blank}.-]", rf"[{blank}./\u2013-]"
+    lead = rf"(?<!\w)(?<!\d\.)(?<!\w-)(?<!\d/)\(?(?:00(?=[1-9])|(?=0[1-9]))(?!0\d[./-][0-3]?\d[./-][12]\d{{3}}(?!\d))"
+    others = "|".join(_PATTERNS[kind] for kind in ("date", "ipv4", "ssn", "card"))
+    new_number = rf"{others}|\(?0[1-9](?:{wide}{{0,3}}\d){{5}}"
+    return "|".join([
+        rf"(?<!\w)(?<!\d\.)(?<!\w-)(?:(?:\+|00)33{gap}?(?:\(0\){gap}?)?|0)[1-9](?:(?:{gap}\d\d){{4}}|\d{{8}})(?!\w)",
+        rf"(?<![\w.,-])0[{blank}]8\d\d(?:(?:{gap}\d\d){{3}}|(?:{gap}\d{{3}}){{2}})(?!\w)",
+        rf"(?<![\w.-])(?:[6-9]\d\d(?:{gap}\d\d){{3}}|[89]\d{gap}\d{{3}}(?:{gap}\d\d){{2}})(?!\w)",
+        r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\w)",
+        rf"(?:(?<!\w)\+(?=\d)|{lead})\d(?:[{blank}()./\u2013-]{{0,3}}\d){{6}}"
+        rf"(?:(?:{wide}{{1,3}}(?!{new_number}))?\d){{0,8}}(?!\w|:\d)",
+        r"(?<!\w)(?:\(\d{2,4}\)|(?<!\+)\d{3}|(?<=[ .-])\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\w)",
+    ])
+
+
+_PATTERNS["phone"] = _phone_pattern()
+# All but e-mail addresses start a word with one of few characters, which is quick to rule out.
+_NUMBERS = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items() if kind != "email")
+_NUMBERS = rf"(?=[A-Z\d+(])(?<!\w)(?:{_NUMBERS})"
+_PRIVATE = re.compile(rf"(?P<email>{_PATTERNS['email']})|{_NUMBERS}")
+_NUMERIC = re.compile(_NUMBERS)
 
 
 def luhn_valid(digits: str) -> bool:
@@ -121,9 +144,10 @@ class Pseudonyms:
         return self._characters(text, "ssn", issued) if issued(text) else None
 
     def _phone(self, text: str) -> str:
-        """The country code stays."""
-        code = re.match(r"\+\d{1,3}(?=\D)|\+\d|", text)[0]
-        return code + self._characters(text[len(code):], "phone")
+        """The country code stays, and so do the zeros that start a number; no others come to follow them."""
+        code = re.match(r"(?:\+|\(?00)\d{1,3}(?:\D?\(0\)|(?=\D))|\+\d|\(?00?(?=[1-9])|", text)[0]
+        zeros = text[len(code) - 1:len(code)] == "0"
+        return code + self._characters(text[len(code):], "phone", lambda new: not zeros or new[0] != "0")
 
     def _iban(self, text: str) -> str | None:
         compact = text.replace(" ", "")

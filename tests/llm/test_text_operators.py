@@ -151,6 +151,24 @@ def test_pseudonyms_keep_format_links_and_order_of_other_text(spark):
     assert [tuple(r) for r in pseudonyms.pseudonymise(rows, b"k").collect()] == [(0, None), (0, ""), (6, hidden)]
 
 
+@pytest.mark.parametrize("number", [
+    "01 23 45 67 89", "01.23.45.67.89", "0123456789", "+33 1 23 45 67 89", "+33 (0)1 23 45 67 89", "0 800 12 34 56",
+    "030 12345678", "030/12345678", "(030) 123456-78", "+49 30 12345678", "0049 30 12345678", "+49 151 234 567 89",
+    "+34 612 34 56 78", "612 34 56 78", "91 234 56 78", "912 345 678"])
+def test_phone_numbers_in_national_groupings(number):
+    """Made-up French, German and Spanish numbers, each before and after other numbers."""
+    p = pseudonyms.Pseudonyms(b"k")
+    hidden, count = p.text(number)
+    assert count == 1 and hidden != number and re.sub(r"\d", "9", hidden) == re.sub(r"\d", "9", number)
+    assert p.text(f"Tel. {number}, 75011 Paris")[0] == f"Tel. {hidden}, 75011 Paris"
+    assert p.text(f"{number} 2024-02-28") == (f"{hidden} {p.text('2024-02-28')[0]}", 2)
+
+
+def test_other_numbers_are_no_phone_numbers():
+    text = "0.0123456789, 01-02-2024 01.02.1850, 2024/03/05 2024/03/06, INV-00123456, 01234 Ort, 05.06.07 08:30:00"
+    assert pseudonyms.Pseudonyms(b"k").text(text) == (text, 0)
+
+
 def test_permutation_is_one_to_one():
     p = pseudonyms.Pseudonyms(b"k")
     for size in (1, 2, 10, 97):
