@@ -30,6 +30,13 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 # Characters that may stand for each other: first code point and count of each run.
 ALPHABETS = [(ord("0"), 10), (ord("a"), 26), (ord("A"), 26), (0xC0, 23), (0xD8, 31), (0xF8, 136)]
 
+# Characters of a bank account number (IBAN) by country.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 # A candidate is neither part of a longer word nor of a longer number.
 _PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
@@ -66,6 +73,9 @@ _NUMBERS = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.item
 _NUMBERS = rf"(?=[A-Z\d+(])(?<!\w)(?:{_NUMBERS})"
 _PRIVATE = re.compile(rf"(?P<email>{_PATTERNS['email']})|{_NUMBERS}")
 _NUMERIC = re.compile(_NUMBERS)
+# What else may start where a candidate of a kind was rejected.
+_KINDS = list(_PATTERNS)
+_NEXT = {kind: re.compile("|".join(f"(?P<{k}>{_PATTERNS[k]})" for k in _KINDS[i + 1:])) for i, kind in enumerate(_KINDS[:-1])}
 
 
 def luhn_valid(digits: str) -> bool:
@@ -79,6 +89,16 @@ def _iban_rest(text: str) -> int:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
 
 
+def account_number(text: str) -> str | None:
+    """The account number that a text of its characters and blanks starts with: as long as its country has them, or
+    for other countries the longest that ends with a word, and with right check digits."""
+    ends = [m.end() for m in re.finditer(r"\w", text)]
+    length = _IBAN_LENGTHS.get(text[:2])
+    words = [text[:end] for i, end in enumerate(ends, 1)
+             if (i == length if length else i >= 12) and not text[end:end + 1].isalnum()]
+    return next((word for word in reversed(words) if _iban_rest(word.replace(" ", "")) == 1), None)
+
+
 class Pseudonyms:
     """Keyed permutations of texts within their format."""
 
@@ -149,10 +169,8 @@ class Pseudonyms:
         zeros = text[len(code) - 1:len(code)] == "0"
         return code + self._characters(text[len(code):], "phone", lambda new: not zeros or new[0] != "0")
 
-    def _iban(self, text: str) -> str | None:
+    def _iban(self, text: str) -> str:
         compact = text.replace(" ", "")
-        if _iban_rest(compact) != 1:
-            return None
         account = self._characters(compact[4:], "iban")
         check = 98 - _iban_rest(f"{compact[:2]}00{account}")
         new = iter(f"{compact[:2]}{check:02d}{account}")
@@ -192,15 +210,25 @@ class Pseudonyms:
 
     def text(self, text: str) -> tuple[str, int]:
         """The text with all personal data replaced, and the number of replacements."""
-        count = 0
-
-        def new(match: re.Match) -> str:
-            nonlocal count
-            found = self.replace(match.lastgroup, match[0])
-            count += found is not None
-            return match[0] if found is None else found
-
-        return (_PRIVATE if "@" in text else _NUMERIC).sub(new, text), count
+        pattern = _PRIVATE if "@" in text else _NUMERIC
+        parts, done, match = [], 0, pattern.search(text)
+        while match:
+            start, new = match.start(), None
+            while match:
+                kind, old = match.lastgroup, match[0]
+                if kind == "iban":
+                    old = account_number(old)
+                new = old and self.replace(kind, old)
+                if new is not None or kind not in _NEXT:
+                    break
+                match = _NEXT[kind].match(text, start)
+            if new is None:
+                match = pattern.search(text, start + 1)
+            else:
+                parts += [text[done:start], new]
+                done = start + len(old)
+                match = pattern.search(text, done)
+        return "".join([*parts, text[done:]]), len(parts) // 2
 
 
 def pseudonymise(docs: DataFrame, key: bytes, name: str = "n_replaced") -> DataFrame:

@@ -169,6 +169,25 @@ def test_other_numbers_are_no_phone_numbers():
     assert pseudonyms.Pseudonyms(b"k").text(text) == (text, 0)
 
 
+@pytest.mark.parametrize("account", [
+    "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00",
+    "PL61 1090 1014 0000 0712 1981 2874", "ES9121000418450200051332"])
+def test_account_numbers_end_before_other_words(account):
+    """Example account numbers from public documentation, followed by made-up words and numbers."""
+    p = pseudonyms.Pseudonyms(b"k")
+    hidden, count = p.text(account)
+    assert count == 1 and hidden != account and pseudonyms.account_number(hidden) == hidden
+    for after in (" BIC ABCDESMM", " EUR 20", " 2024 AB", " BANK", ", 12"):
+        assert p.text(account + after) == (hidden + after, 1)
+
+
+def test_rejected_candidates_are_searched_again():
+    """A made-up card and phone number behind words that look like the start of an account number."""
+    p = pseudonyms.Pseudonyms(b"k")
+    for number in ("4111 1111 1111 1111", "0151 2345 6780"):
+        assert p.text(f"ID12 {number}") == (f"ID12 {p.text(number)[0]}", 1)
+
+
 def test_permutation_is_one_to_one():
     p = pseudonyms.Pseudonyms(b"k")
     for size in (1, 2, 10, 97):
