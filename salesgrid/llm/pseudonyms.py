@@ -12,7 +12,7 @@ The permutation is a Feistel network over the integers below a format's size.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
@@ -27,8 +27,10 @@ from salesgrid.llm.workers import ship_package
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-# Characters that may stand for each other: first code point and count of each run.
-ALPHABETS = [(ord("0"), 10), (ord("a"), 26), (ord("A"), 26), (0xC0, 23), (0xD8, 31), (0xF8, 136)]
+# Characters that may stand for each other: first code point and count of each run. The last two are Chinese
+# characters and Korean syllables; see ``alphabet`` for other scripts.
+ALPHABETS = [range(first, first + count) for first, count in (
+    (ord("0"), 10), (ord("a"), 26), (ord("A"), 26), (0xC0, 23), (0xD8, 31), (0xF8, 136), (0x4E00, 20992), (0xAC00, 11172))]
 
 # Characters of a bank account number (IBAN) by country.
 _IBAN_LENGTHS = {country: length for length, countries in {
@@ -78,6 +80,23 @@ _KINDS = list(_PATTERNS)
 _NEXT = {kind: re.compile("|".join(f"(?P<{k}>{_PATTERNS[k]})" for k in _KINDS[i + 1:])) for i, kind in enumerate(_KINDS[:-1])}
 
 
+def alphabet(c: str) -> Sequence[int]:
+    """Code points that may stand for a letter or digit, its own among them; none for other signs."""
+    for run in ALPHABETS:
+        if ord(c) in run:
+            return run
+    if c.isdecimal():
+        return range(ord(c) - int(c), ord(c) - int(c) + 10)
+    return _letters(ord(c) >> 8, c.islower(), c.isupper()) if c.isalnum() else ()
+
+
+@lru_cache(maxsize=None)
+def _letters(block: int, lower: bool, upper: bool) -> tuple[int, ...]:
+    """The letters of one case, or without case, in a block of 256 code points, without those of ``ALPHABETS``."""
+    return tuple(i for i in range(block << 8, block + 1 << 8) if not any(i in run for run in ALPHABETS)
+                 and (c := chr(i)).isalnum() and not c.isdecimal() and (c.islower(), c.isupper()) == (lower, upper))
+
+
 def luhn_valid(digits: str) -> bool:
     """Whether the last digit is the check digit that payment cards use."""
     doubled = (int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits)))
@@ -124,17 +143,16 @@ class Pseudonyms:
 
     def _characters(self, text: str, purpose: str, allowed: Callable[[str], bool] = lambda _: True) -> str:
         """Permute the letters and digits of a text, each within its alphabet; other signs stay."""
-        places = [(i, first, count) for i, c in enumerate(text) for first, count in ALPHABETS
-                  if first <= ord(c) < first + count]
+        places = [(i, letters) for i, c in enumerate(text) if (letters := alphabet(c))]
         value, size = 0, 1
-        for i, first, count in places:
-            value, size = value * count + ord(text[i]) - first, size * count
+        for i, letters in places:
+            value, size = value * len(letters) + letters.index(ord(text[i])), size * len(letters)
 
         def written(number: int) -> str:
             out = list(text)
-            for i, first, count in reversed(places):
-                number, digit = divmod(number, count)
-                out[i] = chr(first + digit)
+            for i, letters in reversed(places):
+                number, digit = divmod(number, len(letters))
+                out[i] = chr(letters[digit])
             return "".join(out)
 
         return written(self.permute(value, size, purpose, lambda n: allowed(written(n)))) if places else text
@@ -209,9 +227,9 @@ class Pseudonyms:
         return getattr(self, f"_{kind}")(text)
 
     def text(self, text: str) -> tuple[str, int]:
-        """The text with all personal data replaced, and the number of replacements."""
+        """The text with all personal data replaced, and the number of values that changed."""
         pattern = _PRIVATE if "@" in text else _NUMERIC
-        parts, done, match = [], 0, pattern.search(text)
+        parts, done, count, match = [], 0, 0, pattern.search(text)
         while match:
             start, new = match.start(), None
             while match:
@@ -227,8 +245,9 @@ class Pseudonyms:
             else:
                 parts += [text[done:start], new]
                 done = start + len(old)
+                count += new != old
                 match = pattern.search(text, done)
-        return "".join([*parts, text[done:]]), len(parts) // 2
+        return "".join([*parts, text[done:]]), count
 
 
 def pseudonymise(docs: DataFrame, key: bytes, name: str = "n_replaced") -> DataFrame:

@@ -188,6 +188,15 @@ def test_rejected_candidates_are_searched_again():
         assert p.text(f"ID12 {number}") == (f"ID12 {p.text(number)[0]}", 1)
 
 
+@pytest.mark.parametrize("value", ["иван@почта.рф", "νίκος@ταχυδρομείο.ελ", "王小明@邮件.中国", "김민수@우편.한국", "ايمن@بريد.مصر",
+                                   "٠١٠ ١٢٣٤ ٥٦٧٨", "+٢٠ ١٠ ١٢٣٤ ٥٦٧٨"])
+def test_pseudonyms_in_other_scripts(value):
+    """Made-up addresses and numbers: letters and digits become others of their script."""
+    hidden, count = pseudonyms.Pseudonyms(b"k").text(value)
+    assert count == 1 and sum(a == b for a, b in zip(hidden, value) if a.isalnum()) < len(value) / 2
+    assert [pseudonyms.alphabet(c) for c in hidden] == [pseudonyms.alphabet(c) for c in value]
+
+
 def test_permutation_is_one_to_one():
     p = pseudonyms.Pseudonyms(b"k")
     for size in (1, 2, 10, 97):
