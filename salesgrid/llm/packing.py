@@ -43,7 +43,7 @@ class Example:
     """What is left to place of a tokenized example. Tokens from ``loss_from`` on bear loss (the answer
     after a prompt; 0 for plain documents)."""
 
-    key: int | None
+    key: int | None | tuple[int | None, int]
     ids: np.ndarray
     start: int = 0
     loss_from: int = 0
@@ -135,22 +135,28 @@ class Packer:
                     self.sequence += 1
                     offset, size = 0, 1 << max(0, total.bit_length() - 1)
 
-    def take(self) -> pa.RecordBatch:
+    def take(self, prompted: bool = False) -> pa.RecordBatch:
+        """The placed pieces as rows; with ``prompted``, keys are pairs with the number of the prompt's tokens."""
         done, self.ready = self.ready, []
         keys, starts, ids, tokens, sequences, offsets = zip(*done) if done else [()] * 6
+        keys, before = (zip(*keys) if keys else [()] * 2) if prompted else (keys, None)
         return pa.RecordBatch.from_arrays([
             pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), pa.array([len(x) for x in ids], pa.int64()),
             pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(tokens, pa.int64()),
-            pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())],
-            ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64()),
+            *([pa.array(before, pa.int64())] if prompted else [])],
+            ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", *(["prompt_tokens"] if prompted else [])])
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits()) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), prompt: str | None = None) -> DataFrame:
     """Tokenize every row of (doc_id, text), append ``END_ID`` and pack; one row per placed piece, with its
     token ids (little-endian unsigned 32-bit), the tokens of its document before it and its place.
 
     A null or empty text is just its end token; repeated rows are packed as often as they occur.
-    ``tokenizer`` is the content of a byte-level tokenizer file, of fixed size."""
+    ``tokenizer`` is the content of a byte-level tokenizer file, of fixed size.
+
+    ``prompt`` names a column with what comes before each text. Its tokens are packed with the text's but bear no
+    loss; a column ``prompt_tokens`` then says how many of the document's tokens they are (null prompt: 0)."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,18 +170,34 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits()) -
             return (np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64))
 
         memory = PieceMemory(encode)
+
+        def look_up(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            """The ids of all texts and where each text's ids end."""
+            pieces = split(texts)
+            ids, counts = memory.look_up(pieces)
+            return ids, np.concatenate([[0], np.cumsum(counts)])[pieces.rows][1:]
+
+        def prompts(texts: list[str | None]) -> Iterator[np.ndarray]:
+            for block in blocks(texts):
+                ids, ends = look_up(block)
+                yield from np.split(ids, ends[:-1])
+
         packer = Packer(limits, TaskContext.get().partitionId() << 36)
         for batch in batches:
             keys = batch.column(0).to_pylist()
+            before = prompts(batch.column(2).to_pylist()) if prompt else None
             for texts in blocks(batch.column(1).to_pylist()):
-                pieces = split(texts)
-                ids, counts = memory.look_up(pieces)
-                ends = np.concatenate([[0], np.cumsum(counts)])[pieces.rows][1:]
+                ids, ends = look_up(texts)
                 ids = np.insert(ids, ends, END_ID)
-                packer.add([Example(k, x) for k, x in zip(keys, np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1]))])
+                examples = [Example(k, x) for k, x in zip(keys, np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1]))]
+                if before:
+                    examples = [Example((e.key, len(x)), np.concatenate([x, e.ids]), loss_from=len(x))
+                                for e, x in zip(examples, before)]
+                packer.add(examples)
                 del keys[:len(texts)]
-                yield packer.take()
+                yield packer.take(bool(prompt))
         packer.finish()
-        yield packer.take()
+        yield packer.take(bool(prompt))
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, PIECES)
+    columns = [F.col("doc_id").cast("long"), "text", *([F.col(prompt).alias("prompt")] if prompt else [])]
+    return map_batches(docs.select(columns), run, PIECES + (", prompt_tokens bigint" if prompt else ""))

@@ -129,6 +129,26 @@ def test_packing_places_every_token_once(docs):
                                               for (_, tokens), pieces in documents.items())
 
 
+def test_prompts_are_packed_without_loss(spark):
+    """Made-up questions and answers: only the answers' tokens count towards the loss limit."""
+    from tokenizers import Tokenizer
+
+    tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
+    rows = [(i, f"answer {i} " * (i % 7), None if i % 5 == 0 else f"What is {i}? " * (i % 11)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, question string").repartition(3)
+    placed = packing.pack_documents(docs, tokenizer, packing.Limits(64, 8, 20), prompt="question").collect()
+    ids, loss = {}, Counter()
+    for r in sorted(placed, key=lambda r: r.start):
+        ids.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, np.uint32).tolist())
+        loss[r.sequence_id] += max(0, r.start + r.length - max(r.start, r.prompt_tokens))
+    assert max(loss.values()) <= 20
+    encoder = Tokenizer.from_str(tokenizer)
+    for key, text, question in rows:
+        before, after = (encoder.encode(t or "", add_special_tokens=False).ids for t in (question, text))
+        assert ids[key] == [*before, *after, packing.END_ID]
+        assert {r.prompt_tokens for r in placed if r.doc_id == key} == {len(before)}
+
+
 def test_packing_respects_loss_limits():
     packer = packing.Packer(packing.Limits(tokens=100, segments=3, loss_tokens=30))
     packer.add([packing.Example(i, np.arange(40, dtype=np.uint32), loss_from=20) for i in range(9)])
