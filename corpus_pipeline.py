@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesgrid.llm import jaccard_join, packing, pseudonyms, toxicity
 from salesgrid.llm.columns import free_name
 from salesgrid.llm.queries import pseudonym_key, tokenizer_file
+from salesgrid.llm.stored import stored
 from salesgrid.session import new_run_dir
 from salesgrid.sources.tables import read_table
 
@@ -28,15 +29,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest doc_id, of each group whose five-word shingles are alike.
 
-    Documents without words or without an id stay; rows that repeat both id and text become one."""
-    groups = jaccard_join.similar_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return kept
-    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-            .union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))
+    Documents without words stay, but rows that repeat both id and text become one."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        copies = jaccard_join.similar_groups(docs).where("doc_id != component_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _drop_copied_rows(docs)
+
+
+def _drop_copied_rows(docs: DataFrame) -> DataFrame:
+    """The same for documents whose ids repeat or are missing: rows get numbers of their own, which are stored,
+    as they would change if they were worked out again. Rows with an id go before rows without."""
+    row = free_name(docs.columns, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = stored(jaccard_join.similar_groups(rows.select(F.col(row).alias("doc_id"), "text"))
+                    .select(F.col("doc_id").alias(row), "component_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), row)
+    first = (rows.select(row, "doc_id", "text").join(groups, row)
+             .groupBy("component_id").agg(F.min_by(row, order).alias(row)).select(row))
+    kept = rows.join(first, row, "left_semi").select(docs.columns)
+    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

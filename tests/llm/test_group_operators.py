@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from salesgrid.llm import components, jaccard_join, vector_groups
 
 
@@ -48,6 +49,22 @@ def test_jaccard_groups_equal_brute_force(spark, monkeypatch, crowded, neighbour
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_go_by_row_when_ids_repeat(spark):
+    """Made-up rows: an id shared by a copy and another text, near copies under one id, and missing ids."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, f"{c} end"), (None, a), (None, "only here and nowhere else at all"),
+            (4, ""), (4, ""), (5, None), (None, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    found = sorted((r.doc_id or 0, (r.text or "")[:4]) for r in kept)
+    assert found == [(0, ""), (0, "only"), (1, "a0 a"), (2, "b0 b"), (3, "c0 c"), (4, ""), (5, "")]
+
+
+def test_near_duplicates_keep_the_smallest_id(spark):
+    text = " ".join(f"a{i}" for i in range(60))
+    docs = spark.createDataFrame([(3, text), (1, f"{text} end"), (2, "another text of some words"), (4, "")], "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 2, 4]
+
+
 def test_vector_groups_equal_brute_force(spark, monkeypatch):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(12, 16))
