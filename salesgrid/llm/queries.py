@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.llm import (byte_bpe, fingerprints, jaccard_join, language_model, packing, piece_counts, pseudonyms,
-                           secrets, toxicity, vector_groups)
+from salesgrid.llm import (byte_bpe, fill_in_middle, fingerprints, jaccard_join, language_model, packing, piece_counts,
+                           pseudonyms, rendezvous, secrets, toxicity, vector_groups)
 from salesgrid.sources.tables import read_table
 
 
@@ -99,3 +99,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Shard and place of every document, and where it would go if there were one more shard."""
+    text, weights = F.coalesce("text", F.lit("")), [1.0] * shards
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), rendezvous.shard_of(F.col("doc_id"), weights).alias("shard"))
+    grown = rendezvous.shard_after_growth(F.col("doc_id"), F.col("shard"), weights, [1.0])
+    return rendezvous.number_within_shards(rows).withColumn("grown_shard", grown)
