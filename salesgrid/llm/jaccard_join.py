@@ -33,6 +33,7 @@ PERCENT = 80
 SLOTS = 1 << 20  # of the frequency table, which therefore has a fixed size
 CROWDED = 100_000  # documents of an n-gram that one task compares with the same centre, about
 FEW_PAIRS = 500_000  # pairs of 16 bytes that are broadcast at most
+PART_SEEN = 8  # times as many meetings are allowed for where a pair's n-grams have been compared in part
 NEIGHBOURS = 16  # of the same n-gram that a document is compared with in one go while many pairs are left
 
 
@@ -61,6 +62,13 @@ def needed_overlap(left: Column, right: Column) -> Column:
     return F.ceil((left + right) * PERCENT / (100 + PERCENT))
 
 
+def enough_meetings(meetings: Column, size: Column, other_size: Column, times: int = 1) -> Column:
+    """Whether sets that meet at so many n-grams of their prefixes can be alike: all else they share lies behind one of
+    the prefixes. Where only some of the meetings were counted, ``times`` allows for the others."""
+    behind = F.ceil(F.greatest(size, other_size) * PERCENT / 100) - 1
+    return meetings * times + behind >= needed_overlap(size, other_size)
+
+
 def _sum_tables(parts: DataFrame, slots: int) -> np.ndarray:
     """Add up tables of counts that came in rows (part, counts); the sum has a fixed size."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +119,9 @@ def _members(nodes: DataFrame) -> np.ndarray:
     return _sum_tables(map_batches(nodes, run, "part int, counts binary"), SLOTS)
 
 
-def prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
+def prefixes(docs: DataFrame, frequencies: np.ndarray | None) -> DataFrame:
     """(doc_id, node, size, prefix) per document: its rarest n-grams in order, one of which any similar set
-    has among its own. Only the first of equal sets in a task carries them."""
+    has among its own. Only the first of equal sets in a task carries them, and none does without frequencies."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +133,7 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 nodes = [_node(s) for s in sets]
                 kept: list[np.ndarray | None] = []
                 for node, grams in zip(nodes, sets):
-                    if node in seen or not len(grams):
+                    if shared.value is None or node in seen or not len(grams):
                         kept.append(None)
                         continue
                     seen.add(node)
@@ -216,6 +224,15 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.first("grams").alias("grams")))
 
 
+def _sets_for(docs: DataFrame, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The sets of all nodes of the pairs, besides those known already."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if known is None:
+        return stored(_sets_of(docs, nodes))
+    nodes = stored(nodes.join(known, "node", "left_anti"))
+    return known if nodes.isEmpty() else known.union(stored(_sets_of(docs, nodes)))
+
+
 def _similar(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are alike enough. Few pairs are sent to the sets, so that only the sets
     they need are shuffled; many are shuffled with them."""
@@ -258,22 +275,22 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     Texts without words (null, empty or blank) have size 0 and link with nothing. Repeated rows are one group."""
     frequencies = gram_frequencies(docs)
-    signed = prefixes(docs, frequencies)  # worked out twice: stored prefixes take much room
     # An n-gram of very many prefixes is dealt to several tasks, whose centres then meet.
-    postings = (signed.where("prefix is not null").select("node", "size", F.posexplode("prefix").alias("place", "gram"))
+    postings = (prefixes(docs, frequencies).where("prefix is not null").select("node", "size", F.posexplode("prefix").alias("place", "gram"))
                 .join(F.broadcast(_crowded(docs, frequencies)), F.pmod("gram", F.lit(SLOTS)) == F.col("slot"), "left")
                 .withColumn("salt", F.coalesce(F.pmod("node", "deals") + 1, F.lit(0))))
     met = stored(_with_centres(postings, "gram", "salt"))
     split = met.where("salt > 0").select("gram").distinct()
     centres = _with_centres(met.where("node = c_node").join(split, "gram").withColumn("salt", F.lit(0)), "gram")
-    # Each node is first compared with the centre that it meets most often. A centre comes before its nodes in
+    # Each node is first compared with the centre that it meets most often, if often enough. A centre comes before its nodes in
     # order of size, so these links join a group of near copies with at most one link a node.
     apart = F.col("node") != F.col("c_node")
     first = stored(met.union(centres).where(apart & _possible(*map(F.col, ("size", "place", "c_size", "c_place"))))
-             .groupBy("node", "c_node").count()
+             .groupBy("node", "c_node", "size", "c_size").count()
+             .where(enough_meetings(F.col("count"), F.col("size"), F.col("c_size"), PART_SEEN))
              .groupBy("node").agg(F.max_by("c_node", F.struct("count", "c_node")).alias("c_node"))
              .select(F.least("node", "c_node").alias("a"), F.greatest("node", "c_node").alias("b")).distinct())
-    sets = stored(_sets_of(docs, met.select("node").distinct()))
+    sets = _sets_for(docs, first)
     tried, links = first, stored(_similar(sets, first))
     groups = components(links)
 
@@ -283,6 +300,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         many = _many_pairs(mixed)
         pairs = _neighbours(mixed, near) if many and near else _unconnected(mixed)
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
+        sets = _sets_for(docs, pairs, sets)
         new = stored(_similar(sets, pairs))
         found = not new.isEmpty()
         if found:
@@ -292,7 +310,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             break
         tried = tried.union(pairs)
         near = near * NEIGHBOURS if found else 0
-    rooted = (stored(signed.select("doc_id", "node", "size")).join(groups, "node", "left")
+    rooted = (stored(prefixes(docs, None).select("doc_id", "node", "size")).join(groups, "node", "left")
               .withColumn("root", F.when(F.col("size") > 0, F.coalesce("root", "node"))))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return rooted.join(least, "root", "left").select(
@@ -326,24 +344,28 @@ def _many_pairs(mixed: DataFrame) -> bool:
     return (pairs or 0) > NEIGHBOURS * (postings or 0)
 
 
-def _pairs(x: DataFrame, y: DataFrame, *on: str, also: str = "true") -> DataFrame:
-    """Possible pairs (a, b) of x and y that meet at an n-gram and lie in different groups."""
+def _pairs(x: DataFrame, y: DataFrame, *on: str, also: str, times: int) -> DataFrame:
+    """Possible pairs (a, b) of x and y that meet at enough n-grams and lie in different groups."""
     x, y = x.alias("x"), y.alias("y")
-    fits = _possible(*map(F.col, ("x.size", "x.place", "y.size", "y.place"))) & (F.col("x.root") != F.col("y.root"))
+    sizes = F.col("x.size"), F.col("y.size")
+    fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT) & (F.col("x.root") != F.col("y.root"))
     for name in on:
         fits &= F.col(f"x.{name}") == F.col(f"y.{name}")
+    possible = _possible(sizes[0], F.col("x.place"), sizes[1], F.col("y.place"))
     return (x.join(y, fits & F.expr(also))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+            .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+            .agg(F.count("*").alias("n"), F.max(possible).alias("possible"), F.max(sizes[0]).alias("s"), F.max(sizes[1]).alias("t"))
+            .where(F.col("possible") & enough_meetings(F.col("n"), F.col("s"), F.col("t"), times)).select("a", "b"))
 
 
 def _neighbours(mixed: DataFrame, near: int) -> DataFrame:
     """The possible pairs whose ranks at an n-gram are at most so far apart."""
     block = F.floor(F.col("rank") / near)
     return _pairs(mixed.withColumn("block", F.explode(F.array(block, block + 1))), mixed.withColumn("block", block),
-                  "gram", "salt", "block", also=f"y.rank > x.rank and y.rank - x.rank <= {near}")
+                  "gram", "salt", "block", also=f"y.rank > x.rank and y.rank - x.rank <= {near}", times=PART_SEEN)
 
 
 def _unconnected(mixed: DataFrame) -> DataFrame:
     """All possible pairs. At each n-gram, the members of its largest group needn't be compared with each
     other, so one side leaves that group out."""
-    return _pairs(mixed.where("root != largest"), mixed, "gram")
+    return _pairs(mixed.where("root != largest"), mixed, "gram", also="y.root = y.largest or x.node < y.node", times=1)
