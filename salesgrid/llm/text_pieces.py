@@ -168,7 +168,7 @@ class PieceMemory:
     ``encode`` takes a list of strings and returns all their values in a row and the count of each. The
     memory is emptied when it holds ``limit`` pieces, so it stays bounded whatever the corpus."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self._clear()
 

@@ -27,6 +27,7 @@ CONTEXTS = (5, 3, 1, 0)  # characters before the estimated one, longest first
 DISCOUNT = 0.9
 TRAINING_TEXTS = 8000
 BEGIN, END = "\x02", "\x03"
+REMEMBERED = 500_000  # ratios that a task keeps at most
 CLEAR = 3.0  # log-likelihood ratio from which a word counts as a clear sign
 
 
@@ -77,6 +78,8 @@ class SpellingModels:
         """log P(character | context, toxic) - log P(character | context, other)."""
         found = self.ratios.get(step)
         if found is None:
+            if len(self.ratios) > REMEMBERED:
+                self.ratios.clear()
             p = 1e-5
             for size, counts, totals in reversed([*zip(CONTEXTS[1:], self.shared, self.totals[2:])]):
                 p = self._mixed(counts, totals, step[-size - 1:], p)

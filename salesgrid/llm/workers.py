@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 import salesgrid
 
 _NAME = "salesgrid_package.zip"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package's modules to the executors, once per Spark application, so that it need not be
-    installed there."""
+    installed there. Arrow batches get a limit in bytes unless the session has one, as 10,000 texts, Spark's limit in
+    rows, can take much of an executor's memory."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 << 20))
     context = spark.sparkContext
     if any(f.endswith(_NAME) for f in context.listFiles):
         return
