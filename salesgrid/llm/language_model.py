@@ -160,6 +160,7 @@ class LanguageModel:
     shards: int
     tokens: int
     kinds: int
+    written: frozenset[int]  # shards that have words
 
 
 def _local(folder: str) -> str:
@@ -220,19 +221,19 @@ def fit(docs: DataFrame) -> LanguageModel:
         for shard in list(parts):
             made = _shard_parts(*(np.concatenate(x) for x in zip(*parts.pop(shard))))
             Shard.write(f"{folder}/{shard}", made)
-            yield pa.RecordBatch.from_arrays([pa.array([int(made["counts"].sum())]), pa.array([len(made["counts"])])],
-                                             ["tokens", "kinds"])
+            yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([int(made["counts"].sum())]),
+                                              pa.array([len(made["counts"])])], ["shard", "tokens", "kinds"])
 
     counted = map_batches(docs.select("text"), count,
                           "shard int, contexts binary, kinds binary, successors binary, counts binary")
-    totals = map_batches(counted.repartition(shards, "shard"), build, "tokens bigint, kinds bigint").agg(
-        F.sum("tokens"), F.sum("kinds")).first()
-    return LanguageModel(folder, shards, totals[0] or 0, totals[1] or 0)
+    made = map_batches(counted.repartition(shards, "shard"), build, "shard bigint, tokens bigint, kinds bigint").collect()
+    return LanguageModel(folder, shards, sum(m.tokens for m in made), sum(m.kinds for m in made), frozenset(m.shard for m in made))
 
 
 @lru_cache(maxsize=4096)
-def _shard(path: str) -> Shard | None:
-    return Shard(path) if os.path.exists(path) else None
+def _shard(path: str) -> Shard:
+    """A shard's files; an executor that doesn't see them fails."""
+    return Shard(path)
 
 
 def _by_shard(model: LanguageModel, contexts: np.ndarray) -> Iterator[tuple[Shard, np.ndarray]]:
@@ -240,9 +241,8 @@ def _by_shard(model: LanguageModel, contexts: np.ndarray) -> Iterator[tuple[Shar
     shard = shard_of(contexts, model.shards)
     order = np.argsort(shard, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []:
-        found = _shard(f"{model.folder}/{shard[part[0]]}")
-        if found:
-            yield found, part
+        if int(shard[part[0]]) in model.written:
+            yield _shard(f"{model.folder}/{shard[part[0]]}"), part
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from functools import cache
+from secrets import token_bytes
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +78,14 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key() -> bytes:
-    """The secret that pseudonyms depend on, from the environment; the fallback suits trial runs only."""
-    return os.environ.get("PSEUDONYM_KEY", "trial run").encode()
+    """The secret that pseudonyms depend on, from the environment. Without one, each Spark application draws its own, so
+    its pseudonyms stay linked within it but nobody can undo them or link them to another's."""
+    return os.environ.get("PSEUDONYM_KEY", "").encode() or _drawn_key()
+
+
+@cache
+def _drawn_key() -> bytes:
+    return token_bytes(32)
 
 
 def shingle_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesgrid.llm.columns import indexes, let
 from salesgrid.session import ensure_checkpoint_dir
 
 SCOPE = 400
@@ -31,6 +32,7 @@ WEAK = {
     "endpoint": r"(?:https?|jdbc:[a-z]+|s3|mongodb|postgres|redis)://[A-Za-z0-9._~:/@-]+",
 }
 KINDS = [*STRONG, *WEAK]
+RUN = 1024
 
 
 def _matches(text: Column, pattern: str, value_group: int = 0) -> Column:
@@ -43,14 +45,29 @@ def _matches(text: Column, pattern: str, value_group: int = 0) -> Column:
         F.char_length(p).alias("piece"),
         F.char_length(F.regexp_extract(p, pattern, 0)).alias("match"),
         F.char_length(F.regexp_extract(p, pattern, value_group)).alias("size")))
+    return let(found, _placed)
+
+
+def _placed(found: Column) -> Column:
+    """The matches with their places, from the lengths up to them. Adding to an array copies it, so this is done for
+    ``RUN`` matches at a time."""
     none = F.array().cast("array<struct<start:int,end:int,size:int>>")
 
-    def add(spans: Column, f: Column) -> Column:
-        before = F.coalesce(F.get(spans, F.size(spans) - 1)["end"], F.lit(0))
-        return F.concat(spans, F.array(F.struct((before + f["piece"] - f["match"]).alias("start"),
-                                                (before + f["piece"]).alias("end"), f["size"].alias("size"))))
+    def place(first: Column, run: Column) -> Column:
+        def add(spans: Column, f: Column) -> Column:
+            before = F.coalesce(F.get(spans, F.size(spans) - 1)["end"], first)
+            return F.concat(spans, F.array(F.struct((before + f["piece"] - f["match"]).alias("start"),
+                                                    (before + f["piece"]).alias("end"), f["size"].alias("size"))))
+
+        return F.aggregate(run, none, add)
+
+    def go_on(placed: Column, i: Column) -> Column:
+        last = F.get(placed, F.size(placed) - 1)
+        first = F.coalesce(F.get(last, F.size(last) - 1)["end"], F.lit(0))
+        return F.concat(placed, F.array(place(first, F.slice(found, i * RUN + 1, RUN))))
 
-    return F.aggregate(found, none, add)
+    runs = indexes(F.ceil(F.size(found) / RUN).cast("int"))
+    return F.flatten(F.aggregate(runs, F.array().cast("array<array<struct<start:int,end:int,size:int>>>"), go_on))
 
 
 def _spans(text: Column, kind: str) -> Column:
