@@ -10,11 +10,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from salesgrid.plans import (analytics, history_jobs, incremental_jobs, ingest, monitoring, quality_jobs, records,
-                             refresh, star_jobs)
+from salesgrid.plans import (analytics, dimensions, history_jobs, incremental_jobs, ingest, keyed_facts, monitoring, people,
+                             quality_jobs, records, references, refresh, revenue, star_jobs)
 from salesgrid.session import build_session
 
-MODULES = [star_jobs, analytics, records, quality_jobs, ingest, incremental_jobs, history_jobs, monitoring, refresh]
+MODULES = [star_jobs, analytics, records, quality_jobs, references, people, ingest, incremental_jobs, history_jobs, keyed_facts,
+           dimensions, revenue, monitoring, refresh]
 
 
 def jobs() -> dict:

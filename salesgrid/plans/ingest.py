@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesgrid.functions.dates import ntz
@@ -21,7 +21,8 @@ from salesgrid.operators.quality import compare_expected
 from salesgrid.functions.text import bool_to_text
 from salesgrid.schemas import OBJECT_TABLES, pascal_case, raw_column_names, raw_schema
 from salesgrid.sources import extracts as ex
-from salesgrid.session import staged
+from salesgrid.session import new_run_dir, staged
+from salesgrid.sources.parted import PartedTable, key_bucket
 from salesgrid.sources.store import TableStore
 from salesgrid.sources.tables import RawLayer
 
@@ -105,8 +106,12 @@ def load_object(spark: SparkSession, data_dir: str, object_name: str, load_time:
         return store.publish(table, upsert(raw.table(table), batch, "id"))
 
 
-def publish_raw(spark: SparkSession, data_dir: str, table: str, df: DataFrame) -> DataFrame:
-    return TableStore.for_source(spark, data_dir, "raw").publish(table, df)
+def stored_in_parts(rows: DataFrame, name: str, part: Column) -> PartedTable:
+    """A copy of a delivered table that loads can write to, in a new folder."""
+    spark = rows.sparkSession
+    table = PartedTable(spark, f"{new_run_dir(spark, 'loads')}/{name}", part)
+    table.write(rows)
+    return table
 
 
 def extract_file_audit(extract_files: DataFrame) -> DataFrame:
@@ -179,25 +184,23 @@ def account_extract_diff(accounts: DataFrame, extract_files: DataFrame) -> DataF
     return compare_expected(actual, expected, cols)
 
 
-def evolve_account_schema(accounts: DataFrame, extract_files: DataFrame, load_time: dt.datetime | None = None,
-                          new_field: str = "region__c") -> DataFrame:
-    """Upsert account extracts while adding the new source column under ``append_new_columns``."""
-    batch = object_batch(extract_files, "Account", load_time, extra_fields={new_field: "string"})
-    target, batch = evolve_schema(accounts, batch, "append_new_columns")
-    return upsert(target, batch, "id")
+def upsert_with_new_columns(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert by id where the batch may have columns that the rows lack; the result has them at its end."""
+    return upsert(*evolve_schema(rows, batch, "append_new_columns"), "id")
 
 
 EXPORT_COLUMNS = raw_column_names("opportunities", with_loaded_at=False)
 
 
 def export_as_extract(table: DataFrame, columns: list[str], shard_by: str = "created_date",
-                      shard_format: str = "yyyy-MM") -> DataFrame:
+                      shard_format: str = "yyyy-MM", shard: Column | None = None) -> DataFrame:
     """One extract envelope per shard (the ``shard_by`` period, or 'unknown'), records keyed in
     PascalCase with NULLs written as JSON null. A shard's records are gathered into one body, so
     ``shard_format`` should be fine enough to keep shards a manageable size."""
     record = F.to_json(F.struct(*[F.col(c).alias(pascal_case(c)) for c in columns]),
                        {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"})
-    shard = F.coalesce(F.date_format(shard_by, shard_format), F.lit("unknown"))
+    if shard is None:
+        shard = F.coalesce(F.date_format(shard_by, shard_format), F.lit("unknown"))
     grouped = table.select(shard.alias("shard"), record.alias("r")).groupBy("shard").agg(
         F.count(F.lit(1)).alias("total_size"), F.collect_list("r").alias("records"))
     body = F.concat(F.lit('{"totalSize":'), F.col("total_size").cast("string"), F.lit(',"done":true,"records":['),
@@ -207,8 +210,10 @@ def export_as_extract(table: DataFrame, columns: list[str], shard_by: str = "cre
 
 def write_envelopes(envelopes: DataFrame, folder: str) -> None:
     """Write each shard's body as its own JSON file under ``folder/shard=<shard>/``."""
-    envelopes.select("shard", "body").repartition("shard").write.mode("errorifexists") \
-        .partitionBy("shard").text(folder)
+    body = F.parse_json("body")
+    (envelopes.select("shard", F.variant_get(body, "$.totalSize", "bigint").alias("totalSize"), F.lit(True).alias("done"),
+                      F.variant_get(body, "$.records", "variant").alias("records"))
+     .repartition("shard").write.mode("errorifexists").partitionBy("shard").json(folder))
 
 
 # ------------------------------------------------------------------ jobs: (spark, data_dir) -> DataFrame
@@ -299,8 +304,11 @@ def account_extract_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolve_account_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the accounts' extracts with their new field, which the stored table takes up as a column."""
     raw = RawLayer(spark, data_dir)
-    return publish_raw(spark, data_dir, "accounts_evolved", evolve_account_schema(raw.accounts, raw.extract_files))
+    table = stored_in_parts(raw.accounts, "accounts", key_bucket("id"))
+    with staged(object_batch(raw.extract_files, "Account", extra_fields={"region__c": "string"})) as batch:
+        return table.load(batch, upsert_with_new_columns, ["id"])
 
 
 def export_opportunities_as_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesgrid.functions.dates import datediff_boundaries
 from salesgrid.functions.numeric import pct
-from salesgrid.plans.history_jobs import JUNE_DAYS, opportunity_history, versions_per_day
+from salesgrid.plans.history_jobs import JUNE_DAYS, snapshot_opportunities_timestamp_job, versions_per_day
 from salesgrid.plans.models import DEFAULT_AS_OF
 from salesgrid.sources.store import TableStore
 from salesgrid.sources.tables import RawLayer
@@ -105,10 +105,10 @@ def campaign_revenue_attribution_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def deal_stage_stays_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deal_stage_stays(opportunity_history(spark, RawLayer(spark, data_dir)))
+    return deal_stage_stays(snapshot_opportunities_timestamp_job(spark, data_dir))
 
 
 def pipeline_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(spark, data_dir)
-    snapshot = pipeline_snapshot(opportunity_history(spark, raw), raw.accounts)
+    snapshot = pipeline_snapshot(snapshot_opportunities_timestamp_job(spark, data_dir), raw.accounts)
     return TableStore.for_source(spark, data_dir, "marts").publish("pipeline_snapshot", snapshot)

@@ -58,6 +58,17 @@ OBJECT_TABLES: dict[str, str] = {
 }
 
 
+def table_named(name: str) -> str | None:
+    """The raw table that a file or folder name means, as one record or many and in any spelling: ``users.json``,
+    ``CampaignMember`` or ``opportunity_line_item``. None if there is none."""
+    wanted = name.removesuffix(".json").replace("_", "").lower()
+    for table in RAW_TABLES:
+        many = table.replace("_", "")
+        if wanted in (many, many[:-3] + "y" if many.endswith("ies") else many[:-1]):
+            return table
+    return None
+
+
 _SIMPLE_TYPES: dict[str, DataType] = {
     "string": StringType(), "int": IntegerType(), "bigint": LongType(), "boolean": BooleanType(),
     "date": DateType(), "timestamp_ntz": TimestampNTZType(),

@@ -99,9 +99,8 @@ def read_envelope_folder(spark, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     path = F.col("path")
     obj = F.regexp_extract(path, r"/([^/]+)/[^/]+/[^/]+\.json$", 1)
-    object_name = (F.when(obj == "campaign_member", F.lit("CampaignMember"))
-                   .when(obj == "campaignmember", F.lit("CampaignMember"))
-                   .otherwise(F.initcap(obj)))
+    object_name = (F.when(obj == "campaignmember", F.lit("CampaignMember"))
+                   .otherwise(F.replace(F.initcap(F.replace(obj, F.lit("_"), F.lit(" "))), F.lit(" "), F.lit(""))))
     page = F.regexp_extract(path, r"-(\d+)\.json$", 1)
     return (files.where(path.endswith(".json"))
             .select(F.regexp_extract(path, r"(extract/.*|[^/]+/[^/]+/[^/]+\.json)$", 1).alias("file_name"),
@@ -111,6 +110,14 @@ def read_envelope_folder(spark, folder: str) -> DataFrame:
                     F.col("content").cast("string").alias("body")))
 
 
+def read_object_files(spark, path: str, object_name: str) -> DataFrame:
+    """The JSON files at or below ``path``, all of one object, as extract rows."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(path))
+    return files.select(F.col("path").alias("file_name"), F.lit(object_name).alias("object_name"),
+                        F.col("modificationTime").cast("timestamp_ntz").alias("extracted_at"),
+                        F.lit(None).cast("int").alias("page"), F.col("content").cast("string").alias("body"))
+
+
 def read_json_lines_records(spark, folder: str, object_name: str) -> DataFrame:
     """Records delivered as JSON Lines (one record per line) under ``folder``, shaped like
     :func:`explode_records` output so they map and load the same way. Each file is split across

@@ -34,6 +34,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """A table's path, size, number of files and time of change as text: equal while the table is the same."""
+    fs, jpath = _fs(spark, path)
+    content = fs.getContentSummary(jpath)
+    return f"{path}:{content.getLength()}:{content.getFileCount()}:{fs.getFileStatus(jpath).getModificationTime()}"
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 

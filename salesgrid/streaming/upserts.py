@@ -2,8 +2,8 @@
 
 * Extract upserts: extract rows land as files in a folder; each micro-batch is merged into the
   opportunities table with the load rules (distinct files, NULL mapping, latest change per id),
-  where a record replaces a row only if it is not older than the row. The merge is idempotent,
-  so a micro-batch replayed after a failure leaves the same table; the stream's checkpoint
+  where rows remember the delivery of their record, so neither the size of batches nor files that
+  arrive again change the table, and a micro-batch replayed after a failure leaves it as it is; the stream's checkpoint
   records which files were processed, so a restart neither loses nor repeats changes.
 * Campaign response counts: campaign members land as files; a stateful aggregation keeps running
   counts per campaign in the checkpointed state store, so a restart resumes without double
@@ -27,25 +27,29 @@ EXTRACT_FILE_SCHEMA = schema_from_columns(
     "file_name string, object_name string, extracted_at timestamp_ntz, page int, body string")
 
 
-def merge_not_older(target: DataFrame, batch: DataFrame, key: str = "id",
-                    changed_col: str = "last_modified_date") -> DataFrame:
-    """Batch rows replace target rows with the same key unless older than them; new keys are added."""
-    cols = target.columns
-    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
-    b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
-    j = t.join(b, F.col(f"_t_{key}") == F.col(f"_b_{key}"), "full_outer")
-    older = F.col(f"_b_{changed_col}") < F.col(f"_t_{changed_col}")
-    take_batch = F.col(f"_b_{key}").isNotNull() & (F.col(f"_t_{key}").isNull() | ~F.coalesce(older, F.lit(False)))
-    return j.select(*[F.when(take_batch, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols])
+# Where a row's record came from: with its change time, this orders all records of an id.
+DELIVERY = ["extracted_at", "file_name", "record_index"]
+
+
+def merge_later_records(table: DataFrame, records: DataFrame, key: str = "id",
+                        changed_col: str = "last_modified_date") -> DataFrame:
+    """Records replace rows with the same key that come before them by change time (NULL first) and delivery; new keys
+    are added. Rows keep the delivery of their record, so a record that arrives again changes nothing, and records
+    give the same table in whatever batches and order they come."""
+    columns = table.columns
+    old = table.select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_t_here"))
+    new = records.select(*[F.col(c).alias(f"_b_{c}") for c in columns], F.lit(True).alias("_b_here"))
+    both = old.join(new, F.col(f"_t_{key}") == F.col(f"_b_{key}"), "full_outer")
+    before, after = (F.struct(*[F.col(f"{side}{c}").alias(c) for c in (changed_col, *DELIVERY)]) for side in ("_t_", "_b_"))
+    take = F.col("_b_here").isNotNull() & (F.col("_t_here").isNull() | (after > before))
+    return both.select(*[F.when(take, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in columns])
 
 
 def upsert_micro_batch(store: TableStore, table: str, extract_rows: DataFrame, object_name: str,
                        load_time: dt.datetime | None) -> None:
     """Apply one micro-batch of extract rows to the stored table and publish the new version."""
-    records = ex.object_records(extract_rows, object_name, table)
-    batch = as_table_rows(ex.latest_per_id(records), table, load_time)
-    new_state = merge_not_older(store.read(table), batch)
-    store.publish(table, new_state)
+    records = ex.latest_per_id(ex.object_records(extract_rows, object_name, table))
+    store.publish(table, merge_later_records(store.read(table), as_table_rows(records, table, load_time, DELIVERY)))
 
 
 def stream_extract_upserts(spark: SparkSession, landing_dir: str, base_table: DataFrame, store: TableStore,
@@ -57,7 +61,8 @@ def stream_extract_upserts(spark: SparkSession, landing_dir: str, base_table: Da
     goes on from ``checkpoint_dir``.
     """
     if not store.exists(table):
-        store.publish(table, base_table.select(*raw_column_names(table)))
+        unknown = {"extracted_at": "timestamp_ntz", "file_name": "string", "record_index": "int"}
+        store.publish(table, base_table.select(*raw_column_names(table), *[F.lit(None).cast(t).alias(c) for c, t in unknown.items()]))
     rows = (spark.readStream.schema(EXTRACT_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir).where(F.col("object_name") == object_name))
 
@@ -66,7 +71,7 @@ def stream_extract_upserts(spark: SparkSession, landing_dir: str, base_table: Da
 
     (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
      .trigger(availableNow=True).start().awaitTermination())
-    return store.read(table)
+    return store.read(table).drop(*DELIVERY)
 
 
 CAMPAIGN_MEMBER_SCHEMA = schema_from_columns(
