@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from functools import partial
 
 from salesgrid.plans import (analytics, dimensions, history_jobs, incremental_jobs, ingest, keyed_facts, monitoring, people,
                              quality_jobs, records, references, refresh, revenue, star_jobs)
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--data-dir", required=True)
+    run.add_argument("--run-id", help="nightly_refresh: names the run; give the same one to go on after a stop")
     run.add_argument("--master", default=None, help="Spark master; default: the cluster's or local[*]")
     run.add_argument("--output", help="write the result here instead of showing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
@@ -46,7 +48,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'python -m salesgrid list'")
     spark = build_session(args.master or "local[*]")
-    result = available[args.job](spark, args.data_dir)
+    if args.run_id and args.job != "nightly_refresh":
+        parser.error("only nightly_refresh takes a run id")
+    job = partial(refresh.nightly_refresh, run_id=args.run_id) if args.run_id else available[args.job]
+    result = job(spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").format(args.format).option("header", "true").save(args.output)
     else:

@@ -141,6 +141,7 @@ class TestConfig:
     warn_if: str = "!= 0"
     error_if: str = "!= 0"
     where: str | None = None
+    fail_calc: str = "count(*)"  # what the thresholds apply to: any aggregate of the violating rows, as SQL
 
 
 def run_test(model: DataFrame, check, config: TestConfig = TestConfig(), store=None, name: str | None = None):
@@ -158,8 +159,8 @@ def run_test(model: DataFrame, check, config: TestConfig = TestConfig(), store=N
 
 
 def verdict(violations: DataFrame, config: TestConfig = TestConfig()) -> DataFrame:
-    """One row: ``failures`` (all violating rows), ``should_warn``, ``should_error``."""
-    counted = violations.agg(F.count(F.lit(1)).alias("failures"))
+    """One row: ``failures`` (what ``fail_calc`` gives over all violating rows, 0 for NULL), ``should_warn``, ``should_error``."""
+    counted = violations.agg(F.coalesce(F.expr(config.fail_calc), F.lit(0)).alias("failures"))
     failures = F.col("failures")
     return counted.select(failures, threshold(config.warn_if)(failures).alias("should_warn"),
                           threshold(config.error_if)(failures).alias("should_error"))

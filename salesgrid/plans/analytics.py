@@ -51,9 +51,10 @@ def owner_performance_scorecard(users: DataFrame, opportunities: DataFrame, task
 
 
 def activity_account_keys(tasks: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """Tasks with the account they are logged on: ``what_id`` itself, or the account of the deal
+    """Tasks on a record, with the account they are logged on: ``what_id`` itself, or the account of the deal
     ``what_id`` names. Adds ``activity_account_id``."""
     deal_accounts = opportunities.select(F.col("id").alias("_deal_id"), F.col("account_id").alias("_deal_account"))
+    tasks = tasks.where(F.col("what_id").isNotNull())  # many tasks are logged on nothing
     j = tasks.join(deal_accounts, tasks["what_id"] == deal_accounts["_deal_id"], "left")
     return j.withColumn("activity_account_id",
                         F.when(F.col("_deal_id").isNotNull(), F.col("_deal_account")).otherwise(F.col("what_id")))

@@ -181,6 +181,15 @@ def opportunities_enhanced(opportunities: DataFrame, accounts: DataFrame, users:
     )
 
 
+def deal_measures(opportunities: DataFrame) -> DataFrame:
+    """What reports sum up of a deal, without the attributes of its account and owner that the deal fact looks up."""
+    o = opportunities
+    return o.select(
+        o["id"].alias("opportunity_id"), "account_id", "amount", "is_closed", "is_won", o["close_date"].alias("date_key"),
+        F.datediff(o["close_date"], F.to_date(o["created_date"])).cast("int").alias("sales_cycle_days"),
+        expected_revenue(o["amount"], o["probability"]).alias("expected_revenue"))
+
+
 def task_activity_by_contact(tasks: DataFrame) -> DataFrame:
     """Task totals per contact (``who_id``), aggregated map-side before any join."""
     return (tasks.where(F.col("who_id").isNotNull())

@@ -168,26 +168,24 @@ def verdict_counts(raw: RawLayer, frames: dict[str, DataFrame], tests: list[tupl
 
 def run_quality_report(spark: SparkSession, data_dir: str, raw: RawLayer | None = None,
                        frames: dict[str, DataFrame] | None = None, store: TableStore | None = None) -> DataFrame:
-    """Run every declared test, store the verdicts and the violating rows of failing tests.
+    """Run every declared test, store the violating rows of failing tests and then the verdicts.
 
-    Verdicts come from one grouped pass per relation; the violating rows are then written, in
-    one job, only for the tests that failed.
+    Failures are counted in one grouped pass per relation; the violating rows are then written, in one job, for the
+    tests that failed (none after a clean run). Verdicts come last, so stored ones always have their rows.
     """
     raw = raw or RawLayer(spark, data_dir)
     frames = frames if frames is not None else model_frames(raw)
     tests = declared_tests(raw, frames)
     store = store or TableStore.for_source(spark, data_dir, "quality")
     order = spark.createDataFrame([(n, i) for i, (n, _) in enumerate(tests)], "test_name string, _order int")
-    counts = verdict_counts(raw, frames, tests).join(order, "test_name")
-    verdicts = store.publish("quality_report", counts.select(
+    counts = store.publish("failure_counts", verdict_counts(raw, frames, tests))
+    failing = {r["test_name"] for r in counts.where("failures > 0").select("test_name").collect()}
+    rows = violations_table([(n, v) for n, v in tests if n in failing] or [("none", counts.limit(0))])
+    store.publish("failures", rows, partition_by=["test_name"] if failing else None)
+    return store.publish("quality_report", counts.join(order, "test_name").select(
         "test_name", "failures",
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"), "_order")
         .orderBy("_order").drop("_order"))
-    failing = {r["test_name"] for r in verdicts.where(F.col("status") == "fail").select("test_name").collect()}
-    if failing:
-        store.publish("failures", violations_table([(n, v) for n, v in tests if n in failing]),
-                      partition_by=["test_name"])
-    return verdicts
 
 
 def source_freshness(raw: RawLayer, snapshotted_at: dt.datetime = dt.datetime(2025, 7, 1, 2, 0, 0),
@@ -266,18 +264,19 @@ def check_response_rate_range_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def check_opportunity_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(spark, data_dir)
-    return q.check_opportunity_accounts(models.fct_opportunities(build_opportunities_enhanced(raw)),
-                                        models.dim_accounts(raw.accounts))
+    violations = q.check_opportunity_accounts(models.deal_measures(raw.opportunities), models.dim_accounts(raw.accounts))
+    # The deal fact has no account where none matches.
+    return violations.withColumn("account_id", F.lit(None).cast("string"))
 
 
 def check_amount_non_negative_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(spark, data_dir)
-    return q.check_amount_non_negative(models.fct_opportunities(build_opportunities_enhanced(raw)))
+    return q.check_amount_non_negative(models.deal_measures(raw.opportunities))
 
 
 def check_won_amount_positive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(spark, data_dir)
-    return q.check_won_amount_positive(models.fct_opportunities(build_opportunities_enhanced(raw)))
+    return q.check_won_amount_positive(models.deal_measures(raw.opportunities))
 
 
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,12 +134,12 @@ def fct_campaign_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deals_by_close_quarter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    return reports.deals_by_close_quarter(build_fct_opportunities(raw), calendar(spark))
+    return reports.deals_by_close_quarter(models.deal_measures(raw.opportunities), calendar(spark))
 
 
 def top_accounts_by_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    return reports.top_accounts_by_revenue(models.dim_accounts(raw.accounts), build_fct_opportunities(raw))
+    return reports.top_accounts_by_revenue(models.dim_accounts(raw.accounts), models.deal_measures(raw.opportunities))
 
 
 def campaign_roi_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:

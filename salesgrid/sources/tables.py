@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesgrid.schemas import RAW_TABLES
+from salesgrid.session import apply_session_defaults
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,6 +23,7 @@ class RawLayer:
     ``overrides`` replaces some tables, for example with freshly loaded versions."""
 
     def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
+        apply_session_defaults(spark)  # casts are strict in ANSI mode only
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = dict(overrides or {})

@@ -80,3 +80,12 @@ def test_seed_reload_keeps_schema_unless_full_refresh(spark):
     assert store.read("s").schema["n"].dataType.simpleString() == "int"
     refreshed = load_csv_seed(spark, f"{base}/v2", {}, store, "s", full_refresh=True)
     assert refreshed.columns == ["k", "n", "extra"] and dict(refreshed.dtypes)["n"] == "string"
+
+
+def test_verdicts_by_any_measure(spark):
+    """Made-up violating rows: two ids are missing in five rows."""
+    rows = spark.createDataFrame([("a",)] * 4 + [("b",)], "missing string")
+    by_id = q.TestConfig(warn_if="> 1", error_if="> 2", fail_calc="count(distinct missing)")
+    assert tuple(q.verdict(rows, by_id).first()) == (2, True, False)
+    assert tuple(q.verdict(rows, q.TestConfig(error_if="> 2")).first()) == (5, True, True)
+    assert q.verdict(rows.limit(0), q.TestConfig(fail_calc="sum(length(missing))")).first().failures == 0

@@ -38,8 +38,19 @@ def test_filters_and_pruning_reach_the_scan(spark, sf0001):
 
 
 def test_calendar_join_is_broadcast(spark, sf0001):
-    text = plan_text(star_jobs.deals_by_close_quarter_job(spark, sf0001))
-    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+    """Also where the size of a table says nothing, as the calendar's is fixed."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(star_jobs.deals_by_close_quarter_job(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in text
+
+
+def test_reports_and_checks_look_up_no_owners(spark, sf0001):
+    for job in (star_jobs.deals_by_close_quarter_job, star_jobs.top_accounts_by_revenue_job, quality_jobs.check_opportunity_accounts_job,
+                quality_jobs.check_amount_non_negative_job, quality_jobs.check_won_amount_positive_job):
+        assert not any("/users.parquet" in f for f in job(spark, sf0001).inputFiles()), job.__name__
 
 
 def test_daily_state_has_no_product_join(spark, sf0001):
@@ -67,7 +78,7 @@ def test_grouped_totals_aggregate_before_the_shuffle(spark, sf0001):
     text = plan_text(analytics.owner_performance_scorecard_job(spark, sf0001))
     assert "partial_count" in text and "partial_sum" in text
     text = plan_text(records.duplicate_campaign_memberships_job(spark, sf0001))
-    assert "partial_collect_list" in text or "collect_list" in text
+    assert "partial_collect_list" in text
 
 
 def test_no_cartesian_products(spark, sf0001):

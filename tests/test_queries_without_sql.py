@@ -88,16 +88,37 @@ def test_anomaly_detection_flags_a_planted_spike(spark, sf0001):
     assert "record_count" in flagged and "null_rate_Amount" in flagged
 
 
-def test_nightly_refresh_resumes_a_stopped_run(spark, sf0001):
+def test_nightly_refresh_goes_on_after_a_stop_at_any_table(spark, sf0001, monkeypatch):
+    """The run is stopped before each table that it publishes; runs with the same id then give the same tables."""
     import uuid
 
-    from salesgrid.plans.refresh import MARTS, run_root
-    from salesgrid.sources.store import TableStore
-
-    run_id = f"resume-{uuid.uuid4().hex[:8]}"
-    first = {r["table_name"]: r["row_count"] for r in refresh.nightly_refresh(spark, sf0001, run_id=run_id).collect()}
-    marts = TableStore(spark, f"{run_root(spark, sf0001, run_id)}/marts")
-    before = {m: marts.current_path(m) for m in MARTS}
-    again = {r["table_name"]: r["row_count"] for r in refresh.nightly_refresh(spark, sf0001, run_id=run_id).collect()}
-    assert again == first
-    assert {m: marts.current_path(m) for m in MARTS} == before
+    from salesgrid.plans.refresh import run_root
+    from salesgrid.sources.store import TableStore, list_children
+
+    class Stopped(Exception):
+        pass
+
+    publish, written = TableStore.publish, []
+
+    def stop_once(self, name, df, partition_by=None):
+        if name not in written:
+            written.append(name)
+            raise Stopped
+        return publish(self, name, df, partition_by)
+
+    whole, stopped = (f"{kind}-{uuid.uuid4().hex[:8]}" for kind in ("whole", "stopped"))
+    expected = refresh.nightly_refresh(spark, sf0001, run_id=whole).collect()
+    monkeypatch.setattr(TableStore, "publish", stop_once)
+    result = None
+    while result is None:
+        try:
+            result = refresh.nightly_refresh(spark, sf0001, run_id=stopped).collect()
+        except Stopped:
+            pass
+    assert sorted(result) == sorted(expected) and {"quality_report", "failures", "opportunities", "dim_date"} <= set(written)
+    for part in ("raw", "marts", "quality"):
+        stores = [TableStore(spark, f"{run_root(spark, sf0001, run)}/{part}") for run in (whole, stopped)]
+        for name in written:
+            if list_children(spark, f"{stores[0].root}/{name}"):
+                one, other = (s.read(name) for s in stores)
+                assert one.exceptAll(other).isEmpty() and one.count() == other.count(), name
