@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesgrid.llm.components import components
 from salesgrid.llm.stored import stored
 from salesgrid.llm.text_pieces import blocks, mix, ragged, words
 from salesgrid.llm.workers import map_batches
+from salesgrid.operators.components import connected_components
 
 GRAM = 5
 PERCENT = 80
@@ -292,7 +292,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
              .select(F.least("node", "c_node").alias("a"), F.greatest("node", "c_node").alias("b")).distinct())
     sets = _sets_for(docs, first)
     tried, links = first, stored(_similar(sets, first))
-    groups = components(links)
+    groups = connected_components(links)
 
     near = NEIGHBOURS
     while True:
@@ -305,7 +305,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         found = not new.isEmpty()
         if found:
             links = links.union(new)
-            groups = components(links)
+            groups = connected_components(links)
         if not many or not near:
             break
         tried = tried.union(pairs)

@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesgrid.llm.components import components
 from salesgrid.llm.workers import ship_package
+from salesgrid.operators.components import connected_components
 from salesgrid.session import ensure_checkpoint_dir
 
 LEAST_COSINE = 0.93
@@ -146,7 +146,7 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     # A block meets itself in (x, x); in (x, y) only members of different blocks are compared.
     found = units.groupBy("part", "x", "y").applyInPandas(
         compare_blocks, "node bigint, links bigint, root bigint").checkpoint()
-    groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = (nodes.select("same", "node", "weight").join(links, "node", "left").join(groups, "node", "left")
              .select("same", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),

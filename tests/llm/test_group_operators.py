@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from salesgrid.llm import components, jaccard_join, vector_groups
+from salesgrid.llm import jaccard_join, vector_groups
 
 
 def brute_groups(count, linked):
@@ -20,12 +20,6 @@ def brute_groups(count, linked):
     return root
 
 
-def test_components_of_chains_and_rings(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (200, 150)]
-    found = dict(map(tuple, components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
-    assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100, 200: 150, 150: 150}
-
-
 @pytest.mark.parametrize("crowded, neighbours", [(100_000, 16), (3, 2)])
 def test_jaccard_groups_equal_brute_force(spark, monkeypatch, crowded, neighbours):
     """The small settings deal n-grams to several tasks and compare neighbours in several goes."""
