@@ -33,6 +33,7 @@ PERCENT = 80
 SLOTS = 1 << 20  # of the frequency table, which therefore has a fixed size
 CROWDED = 100_000  # documents of an n-gram that one task compares with the same centre, about
 FEW_PAIRS = 500_000  # pairs of 16 bytes that are broadcast at most
+LEAST_MEETINGS = 3  # that similar sets have within slightly longer prefixes than one meeting needs
 PART_SEEN = 8  # times as many meetings are allowed for where a pair's n-grams have been compared in part
 NEIGHBOURS = 16  # of the same n-gram that a document is compared with in one go while many pairs are left
 
@@ -62,7 +63,7 @@ def needed_overlap(left: Column, right: Column) -> Column:
     return F.ceil((left + right) * PERCENT / (100 + PERCENT))
 
 
-def enough_meetings(meetings: Column, size: Column, other_size: Column, times: int = 1) -> Column:
+def enough_meetings(meetings: Column, size: Column, other_size: Column, times: int) -> Column:
     """Whether sets that meet at so many n-grams of their prefixes can be alike: all else they share lies behind one of
     the prefixes. Where only some of the meetings were counted, ``times`` allows for the others."""
     behind = F.ceil(F.greatest(size, other_size) * PERCENT / 100) - 1
@@ -300,7 +301,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         many = _many_pairs(mixed)
         pairs = _neighbours(mixed, near) if many and near else _unconnected(mixed)
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
-        sets = _sets_for(docs, pairs, sets)
+        if not many or near == NEIGHBOURS:  # with many pairs, the texts are read once for all goes
+            sets = _sets_for(docs, mixed.select(F.col("node").alias("a"), F.col("node").alias("b")) if many else pairs, sets)
         new = stored(_similar(sets, pairs))
         found = not new.isEmpty()
         if found:
@@ -345,17 +347,24 @@ def _many_pairs(mixed: DataFrame) -> bool:
 
 
 def _pairs(x: DataFrame, y: DataFrame, *on: str, also: str, times: int) -> DataFrame:
-    """Possible pairs (a, b) of x and y that meet at enough n-grams and lie in different groups."""
+    """Possible pairs (a, b) of x and y that meet at enough n-grams and lie in different groups.
+
+    Only meetings within the first ``cut`` n-grams of both sets count: all else that the sets share lies behind one of the
+    cuts. These are so long that similar sets have ``LEAST_MEETINGS`` there, or as long as the prefixes. ``times`` allows
+    for meetings that x and y leave out."""
     x, y = x.alias("x"), y.alias("y")
     sizes = F.col("x.size"), F.col("y.size")
-    fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT) & (F.col("x.root") != F.col("y.root"))
+    need = needed_overlap(*sizes)
+    cuts = [F.least(size - need + LEAST_MEETINGS, size - F.ceil(size * PERCENT / 100) + 1) for size in sizes]
+    fits = ((F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT) & (F.col("x.root") != F.col("y.root"))
+            & (F.col("x.place") < cuts[0]) & (F.col("y.place") < cuts[1]))
     for name in on:
         fits &= F.col(f"x.{name}") == F.col(f"y.{name}")
-    possible = _possible(sizes[0], F.col("x.place"), sizes[1], F.col("y.place"))
+    missing = need - F.greatest(sizes[0] - cuts[0], sizes[1] - cuts[1])
     return (x.join(y, fits & F.expr(also))
             .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-            .agg(F.count("*").alias("n"), F.max(possible).alias("possible"), F.max(sizes[0]).alias("s"), F.max(sizes[1]).alias("t"))
-            .where(F.col("possible") & enough_meetings(F.col("n"), F.col("s"), F.col("t"), times)).select("a", "b"))
+            .agg(F.count("*").alias("n"), F.max(missing).alias("missing"))
+            .where(F.col("n") * times >= F.col("missing")).select("a", "b"))
 
 
 def _neighbours(mixed: DataFrame, near: int) -> DataFrame:
