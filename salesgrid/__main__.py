@@ -11,12 +11,12 @@ import argparse
 import inspect
 from functools import partial
 
-from salesgrid.plans import (analytics, cross_sell, deal_features, dimensions, erasure, history_jobs, incremental_jobs, ingest,
+from salesgrid.plans import (analytics, bitemporal, cross_sell, deal_features, dimensions, erasure, history_jobs, incremental_jobs, ingest,
                              keyed_facts, monitoring, movement, people, quality_jobs, records, references, refresh, revenue,
                              star_jobs)
 from salesgrid.session import build_session
 
-MODULES = [star_jobs, analytics, records, quality_jobs, references, people, ingest, incremental_jobs, history_jobs, keyed_facts,
+MODULES = [star_jobs, analytics, records, quality_jobs, references, people, ingest, incremental_jobs, history_jobs, bitemporal, keyed_facts,
            dimensions, revenue, movement, deal_features, cross_sell, erasure, monitoring, refresh]
 
 

@@ -1,6 +1,8 @@
-"""Reference SQL (DuckDB dialect) for deal features, recommendations, pipeline movement and erasure."""
+"""Reference SQL (DuckDB dialect) for deal features, recommendations, pipeline movement, erasure and the
+deal history in two times."""
 
 from salesgrid.plans.history_sql import OPPORTUNITY_HISTORY_SQL
+from salesgrid.plans.ingest_sql import typed_records_sql
 
 DEAL_FEATURES_AT_CREATION_SQL = """
 WITH d AS (SELECT *, CAST(created_date AS DATE) AS day FROM opportunities WHERE created_date IS NOT NULL),
@@ -74,3 +76,23 @@ UNION SELECT 'campaign_members', id, 'removed' FROM campaign_members WHERE lead_
 UNION SELECT 'tasks', id, 'cleared' FROM tasks WHERE who_id IN (SELECT id FROM p)
 UNION SELECT 'extract_files', file_name, 'cleared' FROM r WHERE lead_id IN (SELECT id FROM p)
 """
+
+_VALUES = "account_id, stage_name, amount, probability, close_date, owner_id, is_closed, is_won"
+
+BITEMPORAL_DEAL_HISTORY_SQL = f"""
+WITH r AS (SELECT id, last_modified_date AS m, TIMESTAMP '2025-05-31 03:00:00' AS k, NULL AS file_name, 0 AS place, {_VALUES}
+           FROM opportunities WHERE last_modified_date IS NOT NULL
+           UNION ALL SELECT id, last_modified_date, extracted_at, file_name, record_index, {_VALUES}
+           FROM (SELECT DISTINCT * FROM {typed_records_sql("Opportunity", "opportunities")} t)
+           WHERE id IS NOT NULL AND last_modified_date IS NOT NULL),
+     t AS (SELECT DISTINCT id, k AS seen FROM r),
+     s AS (SELECT r.*, seen FROM t JOIN r ON r.id = t.id AND r.k <= seen
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY r.id, seen, m ORDER BY k DESC, file_name DESC NULLS LAST, place DESC) = 1),
+     v AS (SELECT *, COALESCE(LEAD(m) OVER (PARTITION BY id, seen ORDER BY m), TIMESTAMP '9999-12-31 00:00:00') AS n FROM s),
+     c AS (SELECT *, row(n, {_VALUES})::VARCHAR AS now, LAG(row(n, {_VALUES})::VARCHAR) OVER (PARTITION BY id, m ORDER BY seen) AS before
+           FROM v)
+SELECT id AS opportunity_id, m AS valid_from, n AS valid_to, seen AS known_from,
+       COALESCE(LEAD(seen) OVER (PARTITION BY id, m ORDER BY seen), TIMESTAMP '9999-12-31 00:00:00') AS known_to,
+       account_id, stage_name, amount, probability, close_date, owner_id AS owner_user_id, is_closed, is_won
+FROM c WHERE now IS DISTINCT FROM before
+"""

@@ -1,4 +1,4 @@
-"""Deal features and scores, recommendations, pipeline movement, profiles and erasure."""
+"""Deal features and scores, the deal history in two times, recommendations, pipeline movement, profiles and erasure."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from salesgrid.plans import cross_sell, customers_sql, deal_features, erasure, movement, people
+from salesgrid.plans import bitemporal, cross_sell, customers_sql, deal_features, erasure, movement, people
 from salesgrid.sources.store import TableStore
 from salesgrid.sources.tables import RawLayer
 
 JOBS = {
     "features": (deal_features.deal_features_at_creation_job, customers_sql.DEAL_FEATURES_AT_CREATION_SQL),
+    "bitemporal": (bitemporal.bitemporal_deal_history_job, customers_sql.BITEMPORAL_DEAL_HISTORY_SQL),
     "cross_sell": (cross_sell.cross_sell_recommendations_job, customers_sql.CROSS_SELL_RECOMMENDATIONS_SQL),
     "movement": (movement.pipeline_movement_by_owner_job, customers_sql.PIPELINE_MOVEMENT_BY_OWNER_SQL),
     "erasure": (erasure.erase_deleted_leads_job, customers_sql.ERASE_DELETED_LEADS_SQL),
@@ -33,6 +34,21 @@ def test_odd_rows_equal_reference_sql(spark, odd_dir, name):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 
+def test_a_late_record_changes_only_what_is_known_since(spark):
+    files = spark.createDataFrame(
+        [(f"f{day}", "Opportunity", f"2025-06-0{day} 00:00:00", 1, json.dumps({"records": [
+            {"Id": "d", "StageName": stage, "LastModifiedDate": f"2025-05-{changed}T00:00:00"}]}))
+         for day, changed, stage in ((1, 10, "first"), (2, 20, "third"), (3, 15, "second"), (4, 20, "third"))],
+        "file_name string, object_name string, extracted_at string, page int, body string")
+    files = files.withColumn("extracted_at", F.col("extracted_at").cast("timestamp_ntz"))
+    deals = spark.createDataFrame([], "id string, last_modified_date timestamp_ntz, account_id string, stage_name string, amount decimal(15,2),"
+                                      "probability int, close_date date, owner_id string, is_closed boolean, is_won boolean")
+    rows = bitemporal.bitemporal_deal_history(deals, files.union(files)).collect()
+    assert {(r.stage_name, r.valid_to.day, r.known_from.day, r.known_to.day) for r in rows} == {
+        ("first", 31, 1, 2), ("first", 20, 2, 3), ("first", 15, 3, 31), ("second", 20, 3, 31), ("third", 31, 2, 31)}
+    assert len(rows) == 5
+
+
 def test_scores_learn_what_decides_a_deal(spark, sf001, tmp_path):
     raw = RawLayer(spark, sf001)
     features = deal_features.deal_features_at_creation(raw.opportunities, raw.contacts, raw.campaign_members, raw.tasks,
