@@ -290,10 +290,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
              .groupBy("node", "c_node", "size", "c_size").count()
              .where(enough_meetings(F.col("count"), F.col("size"), F.col("c_size"), PART_SEEN))
              .groupBy("node").agg(F.max_by("c_node", F.struct("count", "c_node")).alias("c_node"))
-             .select(F.least("node", "c_node").alias("a"), F.greatest("node", "c_node").alias("b")).distinct())
+             .select(F.col("node").alias("a"), F.col("c_node").alias("b")))
     sets = _sets_for(docs, first)
-    tried, links = first, stored(_similar(sets, first))
-    groups = connected_components(links)
+    links = stored(_similar(sets, first))
+    tried = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    groups, whole = _under_centres(links), False
 
     near = NEIGHBOURS
     while True:
@@ -305,9 +306,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             sets = _sets_for(docs, mixed.select(F.col("node").alias("a"), F.col("node").alias("b")) if many else pairs, sets)
         new = stored(_similar(sets, pairs))
         found = not new.isEmpty()
-        if found:
-            links = links.union(new)
-            groups = connected_components(links)
+        if found or not whole:
+            # A group's links to its root say as much as the links that made it, and are quicker to follow.
+            groups, whole = connected_components(groups.toDF("a", "b").union(new if whole else links.union(new))), True
         if not many or not near:
             break
         tried = tried.union(pairs)
@@ -319,6 +320,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("size").cast("long").alias("size"), F.coalesce("least", "doc_id").alias("component_id"))
 
 
+def _under_centres(links: DataFrame) -> DataFrame:
+    """(node, root) for nodes linked to a centre (a, b): the centre's own centre, up to four links away.
+
+    Nodes with the same root are connected; connected ones can still have different roots, which costs comparisons but
+    loses no link."""
+    up = links.toDF("node", "root")
+    for _ in range(2):
+        above = up.toDF("root", "above")
+        up = up.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+    return stored(up)
+
+
 def _crowded(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """(slot, deals): slots of the frequency table that hold far more than others, and in how many parts their
     n-grams are dealt. At most a few thousand slots stand out so far, as the counts add up to the corpus."""
@@ -340,10 +353,14 @@ def _mixed(met: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _many_pairs(mixed: DataFrame) -> bool:
-    """Whether comparing all that isn't connected could take far more pairs than there are postings."""
-    counts = mixed.groupBy("gram").agg(F.count("*").alias("n"), F.count_if(F.col("root") != F.col("largest")).alias("others"))
+    """Whether comparing all that isn't connected takes more pairs than two more goes among neighbours.
+
+    Postings behind the place where sets of the same size must have met make no pairs, see ``_pairs``."""
+    size = F.col("size")
+    early = mixed.where(F.col("place") < size - needed_overlap(size, size) + LEAST_MEETINGS)
+    counts = early.groupBy("gram").agg(F.count("*").alias("n"), F.count_if(F.col("root") != F.col("largest")).alias("others"))
     pairs, postings = counts.agg(F.sum(F.col("n").cast("double") * F.col("others")), F.sum("n")).first()
-    return (pairs or 0) > NEIGHBOURS * (postings or 0)
+    return (pairs or 0) > 2 * NEIGHBOURS * (postings or 0)
 
 
 def _pairs(x: DataFrame, y: DataFrame, *on: str, also: str, times: int) -> DataFrame:
