@@ -24,9 +24,9 @@ def load_json_folder(spark: SparkSession, folder: str, store: TableStore, load_t
     if unknown := [name for name, table in found.items() if table is None]:
         raise ValueError(f"no raw table for {unknown} in {folder}")
     for table in sorted(set(found.values())):
-        files = functools.reduce(DataFrame.union, [
-            ex.read_object_files(spark, f"{folder}/{name}", table) for name, t in found.items() if t == table])
-        records = ex.map_records(ex.explode_records(files), raw_schema(table, with_loaded_at=False))
+        delivered = functools.reduce(DataFrame.union, [
+            ex.read_object_records(spark, f"{folder}/{name}", table) for name, t in found.items() if t == table])
+        records = ex.map_records(delivered, raw_schema(table, with_loaded_at=False)).drop("raw_data")
         changed = "last_modified_date" if "last_modified_date" in records.columns else "extracted_at"
         store.publish(table, as_table_rows(ex.latest_per_id(records, changed_col=changed), table, load_time))
     return sorted(set(found.values()))
