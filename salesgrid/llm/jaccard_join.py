@@ -3,8 +3,9 @@
 1. All n-grams are ordered rare first. Two sets with a Jaccard similarity of ``PERCENT`` or more share an
    n-gram within a short prefix of this order, so only prefixes are shuffled, by n-gram.
 2. Documents that meet at a prefix n-gram are compared only if their sizes (length filter) and the places
-   of the n-gram (positional filter) allow enough overlap. Before two sets are intersected, the sizes of
-   their parts on either side of a pivot are (suffix filter).
+   of the n-gram (positional filter) allow enough overlap, and if sketches of the sets differ in few enough
+   bits (bitmap filter). Before two sets are intersected, the sizes of their parts on either side of a pivot
+   are (suffix filter).
 3. A group of near copies meets at many n-grams. Each document is first compared with one centre, an
    earlier document, then with its neighbours in order of size, and at last all pairs that aren't connected yet
    are compared. That finds the same groups as comparing all pairs, without listing the pairs within a group.
@@ -35,6 +36,7 @@ CROWDED = 100_000  # documents of an n-gram that one task compares with the same
 FEW_PAIRS = 500_000  # pairs of 16 bytes that are broadcast at most
 LEAST_MEETINGS = 3  # that similar sets have within slightly longer prefixes than one meeting needs
 PART_SEEN = 8  # times as many meetings are allowed for where a pair's n-grams have been compared in part
+SKETCH = [f"sketch_{i}" for i in range(8)]  # columns of 64 bits each
 NEIGHBOURS = 16  # of the same n-gram that a document is compared with in one go while many pairs are left
 
 
@@ -58,6 +60,14 @@ def _node(grams: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits that tell for groups of n-grams whether the set holds an odd number of them. A bit only differs between two sets
+    if an n-gram of its group is in one of them alone."""
+    bits = 64 * len(SKETCH)
+    odd = np.bincount((mix(grams) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def needed_overlap(left: Column, right: Column) -> Column:
     """Common n-grams that sets of these sizes need: PERCENT / (100 + PERCENT) of their sum."""
     return F.ceil((left + right) * PERCENT / (100 + PERCENT))
@@ -120,9 +130,9 @@ def _members(nodes: DataFrame) -> np.ndarray:
     return _sum_tables(map_batches(nodes, run, "part int, counts binary"), SLOTS)
 
 
-def prefixes(docs: DataFrame, frequencies: np.ndarray | None) -> DataFrame:
+def prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """(doc_id, node, size, prefix) per document: its rarest n-grams in order, one of which any similar set
-    has among its own. Only the first of equal sets in a task carries them, and none does without frequencies."""
+    has among its own. Only the first of equal sets in a task carries them."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +144,7 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray | None) -> DataFrame:
                 nodes = [_node(s) for s in sets]
                 kept: list[np.ndarray | None] = []
                 for node, grams in zip(nodes, sets):
-                    if shared.value is None or node in seen or not len(grams):
+                    if node in seen or not len(grams):
                         kept.append(None)
                         continue
                     seen.add(node)
@@ -151,6 +161,23 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray | None) -> DataFrame:
                        "doc_id bigint, node bigint, size int, prefix array<bigint>")
 
 
+def sketches(docs: DataFrame) -> DataFrame:
+    """(doc_id, node, size) and the set's sketch per document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in blocks(batch.column(1).to_pylist()):
+                sets = gram_sets(texts)
+                bits = np.ascontiguousarray(np.stack([sketch(s) for s in sets]).T)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(done, len(texts)), pa.array([_node(s) for s in sets], pa.int64()),
+                    pa.array([len(s) for s in sets], pa.int32()), *map(pa.array, bits)], ["doc_id", "node", "size", *SKETCH])
+                done += len(texts)
+
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run,
+                       ", ".join(["doc_id bigint, node bigint, size int", *[f"{c} bigint" for c in SKETCH]]))
+
+
 def _with_centres(postings: DataFrame, *dealt_by: str) -> DataFrame:
     """Postings of n-grams that nodes of similar sizes share, each with a centre: the n-gram's first node by size
     that is large enough for a similarity. A node that is too far from the next smaller and the next larger one
@@ -225,9 +252,14 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.first("grams").alias("grams")))
 
 
-def _sets_for(docs: DataFrame, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The sets of all nodes of the pairs, besides those known already."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The nodes of the pairs."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+
+def _sets_for(docs: DataFrame, nodes: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The sets of the nodes, which may repeat, besides those known already."""
+    nodes = nodes.distinct()
     if known is None:
         return stored(_sets_of(docs, nodes))
     nodes = stored(nodes.join(known, "node", "left_anti"))
@@ -291,19 +323,21 @@ def similar_groups(docs: DataFrame) -> DataFrame:
              .where(enough_meetings(F.col("count"), F.col("size"), F.col("c_size"), PART_SEEN))
              .groupBy("node").agg(F.max_by("c_node", F.struct("count", "c_node")).alias("c_node"))
              .select(F.col("node").alias("a"), F.col("c_node").alias("b")))
-    sets = _sets_for(docs, first)
+    sets = _sets_for(docs, _ends(first))
     links = stored(_similar(sets, first))
     tried = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     groups, whole = _under_centres(links), False
 
+    sized = stored(sketches(docs))
+    sketched = sized.select("node", *SKETCH).dropDuplicates(["node"])
     near = NEIGHBOURS
     while True:
-        mixed = stored(_mixed(met, groups))
+        mixed = stored(_mixed(met, groups).join(sketched, "node"))
         many = _many_pairs(mixed)
         pairs = _neighbours(mixed, near) if many and near else _unconnected(mixed)
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
         if not many or near == NEIGHBOURS:  # with many pairs, the texts are read once for all goes
-            sets = _sets_for(docs, mixed.select(F.col("node").alias("a"), F.col("node").alias("b")) if many else pairs, sets)
+            sets = _sets_for(docs, mixed.select("node") if many else _ends(pairs), sets)
         new = stored(_similar(sets, pairs))
         found = not new.isEmpty()
         if found or not whole:
@@ -313,7 +347,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             break
         tried = tried.union(pairs)
         near = near * NEIGHBOURS if found else 0
-    rooted = (stored(prefixes(docs, None).select("doc_id", "node", "size")).join(groups, "node", "left")
+    rooted = (sized.select("doc_id", "node", "size").join(groups, "node", "left")
               .withColumn("root", F.when(F.col("size") > 0, F.coalesce("root", "node"))))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return rooted.join(least, "root", "left").select(
@@ -377,6 +411,8 @@ def _pairs(x: DataFrame, y: DataFrame, *on: str, also: str, times: int) -> DataF
             & (F.col("x.place") < cuts[0]) & (F.col("y.place") < cuts[1]))
     for name in on:
         fits &= F.col(f"x.{name}") == F.col(f"y.{name}")
+    differing = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH), F.lit(0))
+    fits &= differing <= sizes[0] + sizes[1] - 2 * need
     missing = need - F.greatest(sizes[0] - cuts[0], sizes[1] - cuts[1])
     return (x.join(y, fits & F.expr(also))
             .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))

@@ -43,6 +43,17 @@ def test_jaccard_groups_equal_brute_force(spark, monkeypatch, crowded, neighbour
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_sets_that_only_share_rare_grams_make_no_pair(spark):
+    """Numbers stand for made-up n-grams: sets 1 and 2 meet at three of 60, and set 3 differs from 1 in two."""
+    sets = {1: np.arange(60), 2: np.r_[:3, 100:157], 3: np.r_[:58, 200:202]}
+    rows = [(gram, 0, node, node, 60, gram, node, 3, *jaccard_join.sketch(grams.astype(np.uint64)).tolist())
+            for node, grams in sets.items() for gram in range(3)]
+    names = ["gram", "salt", "rank", "node", "size", "place", "root", "largest", *jaccard_join.SKETCH]
+    mixed = spark.createDataFrame(rows, ", ".join(f"{n} bigint" for n in names))
+    assert [tuple(r) for r in jaccard_join._unconnected(mixed).collect()] == [(1, 3)]
+    assert [tuple(r) for r in jaccard_join._neighbours(mixed, 16).collect()] == [(1, 3)]
+
+
 def test_near_duplicates_go_by_row_when_ids_repeat(spark):
     """Made-up rows: an id shared by a copy and another text, near copies under one id, and missing ids."""
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
