@@ -37,7 +37,7 @@ FEW_PAIRS = 500_000  # pairs of 16 bytes that are broadcast at most
 LEAST_MEETINGS = 3  # that similar sets have within slightly longer prefixes than one meeting needs
 PART_SEEN = 8  # times as many meetings are allowed for where a pair's n-grams have been compared in part
 SKETCH = [f"sketch_{i}" for i in range(8)]  # columns of 64 bits each
-NEIGHBOURS = 16  # of the same n-gram that a document is compared with in one go while many pairs are left
+NEIGHBOURS = 16  # of the same n-gram that a document is compared with in the first go
 
 
 def gram_sets(texts: list[str]) -> list[np.ndarray]:
@@ -330,20 +330,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     sized = stored(sketches(docs))
     sketched = sized.select("node", *SKETCH).dropDuplicates(["node"])
-    near = NEIGHBOURS
+    # Near copies that no centre joined are like many of their group, so they are first compared with their neighbours only.
+    # Otherwise the pairs would grow with the square of the group.
+    near, complete = NEIGHBOURS, False
     while True:
         mixed = stored(_mixed(met, groups).join(sketched, "node"))
         many = _many_pairs(mixed)
-        pairs = _neighbours(mixed, near) if many and near else _unconnected(mixed)
+        last = not near or near > NEIGHBOURS and not many
+        pairs = _unconnected(mixed) if last else _neighbours(mixed, near)
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
-        if not many or near == NEIGHBOURS:  # with many pairs, the texts are read once for all goes
-            sets = _sets_for(docs, mixed.select("node") if many else _ends(pairs), sets)
+        if not complete:  # with many pairs, the texts are read once for all goes
+            sets, complete = _sets_for(docs, mixed.select("node") if many else _ends(pairs), sets), many
         new = stored(_similar(sets, pairs))
         found = not new.isEmpty()
         if found or not whole:
             # A group's links to its root say as much as the links that made it, and are quicker to follow.
             groups, whole = connected_components(groups.toDF("a", "b").union(new if whole else links.union(new))), True
-        if not many or not near:
+        if last:
             break
         tried = tried.union(pairs)
         near = near * NEIGHBOURS if found else 0

@@ -54,6 +54,27 @@ def test_sets_that_only_share_rare_grams_make_no_pair(spark):
     assert [tuple(r) for r in jaccard_join._neighbours(mixed, 16).collect()] == [(1, 3)]
 
 
+def test_pairs_of_a_growing_group_do_not_grow_with_its_square(spark, monkeypatch):
+    """Copies of one made-up text: those with three words changed are only like those with one, and not like the smallest."""
+    rng, compared, whole = random.Random(5), [], jaccard_join._unconnected
+    texts = []
+    for i in range(150):
+        words = [f"w{k}" for k in range(200 if i else 199)]
+        for at in rng.sample(range(5, 195), 3 if i % 3 == 0 else 1):
+            words[at] = f"x{rng.random()}"
+        texts.append(" ".join(words))
+
+    def listed(mixed):
+        pairs = whole(mixed)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_unconnected", listed)
+    groups = jaccard_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert groups.select("component_id").distinct().count() == 1
+    assert sum(compared) <= len(texts), compared
+
+
 def test_near_duplicates_go_by_row_when_ids_repeat(spark):
     """Made-up rows: an id shared by a copy and another text, near copies under one id, and missing ids."""
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
