@@ -10,6 +10,7 @@ shuffled; the sequences it can't fill at its end are cut to powers of two, which
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -166,8 +167,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), p
         model = Tokenizer.from_str(shared.value)
 
         def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            ids = [e.ids for e in model.encode_batch_fast(pieces, add_special_tokens=False)]
-            return (np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64))
+            ids, counts = array("I"), []
+            for found in model.encode_batch_fast(pieces, add_special_tokens=False):
+                some = found.ids
+                ids.extend(some)
+                counts.append(len(some))
+            return np.array(ids, np.uint32), np.array(counts, np.int64)
 
         memory = PieceMemory(encode)
 

@@ -75,6 +75,11 @@ class Pieces:
     def text(self, i: int) -> str:
         return self.codes[self.starts[i]:self.ends[i]].tobytes().decode("utf-32-le")
 
+    def texts(self, which: np.ndarray) -> list[str]:
+        """The pieces with these numbers. The block is decoded once, as that costs less than decoding every piece."""
+        block = self.codes.tobytes().decode("utf-32-le")
+        return [block[start:end] for start, end in zip(self.starts[which].tolist(), self.ends[which].tolist())]
+
 
 def _pieces(codes: np.ndarray, row_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Pieces:
     powers, inverses = _power_tables(len(codes) + 1)
@@ -186,7 +191,7 @@ class PieceMemory:
         listed = keys.tolist()
         new = [i for i, k in enumerate(listed) if k not in known]
         if new or self.pool is None:
-            values, lengths = self.encode([pieces.text(first[i]) for i in new])
+            values, lengths = self.encode(pieces.texts(first[new]) if new else [])
             base = 0 if self.pool is None else len(self.pool)
             self.starts = np.concatenate([self.starts, base + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])

@@ -48,6 +48,9 @@ def test_pieces_equal_the_patterns():
         assert listed(with_space, i) == regex.findall(SPLIT, t)
         ascii_lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t)
         assert listed(lower, i) == re.findall(r"[^\x20\x09-\x0D]+", ascii_lower)
+    for pieces in with_space, lower:
+        every = np.arange(len(pieces.starts))
+        assert pieces.texts(every) == [pieces.text(i) for i in every]
 
 
 def test_fingerprints_keep_window_minima_and_find_shared_passages(spark):
